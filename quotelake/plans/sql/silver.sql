@@ -1,0 +1,23 @@
+-- Silver: both bronze sources standardized, one row per (coin_id, observed_at);
+-- live beats historical, then the higher price, then the higher market cap,
+-- NULL below every number.
+SELECT coin_id, price, market_cap, observed_at, data_source
+FROM (
+    SELECT *,
+           row_number() OVER (
+               PARTITION BY coin_id, observed_at
+               ORDER BY (data_source = 'live') DESC, price DESC NULLS LAST,
+                        market_cap DESC NULLS LAST) AS rn
+    FROM (
+        SELECT coin_id, price, market_cap,
+               TIMESTAMP '1970-01-01 00:00:00' + to_seconds("timestamp") AS observed_at,
+               'live' AS data_source
+        FROM live_quotes
+        UNION ALL
+        SELECT coin_id, price_usd AS price, market_cap,
+               CAST("timestamp" AS TIMESTAMP) AS observed_at,
+               'historical' AS data_source
+        FROM history_quotes
+    ) unified
+) ranked
+WHERE rn = 1
