@@ -153,7 +153,7 @@ def composition(latest: DataFrame, coin_id: str) -> DataFrame:
         "coin_id", "observed_at", "market_cap",
         (F.try_divide(F.col("market_cap"), total) * F.lit(100.0)).alias("share_pct"),
         cap_rank().alias("cap_rank"),
-        (F.col("coin_id") == F.lit(coin_id)).alias("is_selected"))
+        F.col("coin_id").eqNullSafe(F.lit(coin_id)).alias("is_selected"))
 
 
 def top_deviation(latest: DataFrame, n: int = 10) -> DataFrame:
