@@ -129,3 +129,30 @@ def dashboard_replay(spark: SparkSession, data_dir: str, first="2025-12-25 00:00
                      last=AS_OF, step_days: int = 1) -> DataFrame:
     """Latest-per-asset panel at each day end of the final week, from data known then."""
     return replay_latest(silver_rows(spark, data_dir), replay_as_of_values(first, last, step_days))
+
+
+def payloads_to_gold(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str = "gold",
+                     out: str | None = None) -> DataFrame:
+    """End-to-end refresh from raw responses to the gold table.
+
+    Ingests snapshots (appending bronze live partitions) and backfills history
+    (replacing per-asset bronze history folders), rebuilds the silver view
+    from those bronze folders, then refreshes gold with the not-null checks
+    around the write.  Returns the published gold table.  Raises if a silver
+    check fails, leaving gold as it was.
+    """
+    from quotelake.plans import ingest
+    from quotelake.sources import bronze, tables
+
+    out = out or new_work_dir(spark, "payloads_to_gold")
+    ingest.ingest_snapshots(tables.snapshot_payloads(spark, data_dir), out)
+    ingest.backfill_history(tables.history_payloads(spark, data_dir), out)
+    live = bronze.read_live_partitioned(spark, f"{out}/bronze_live", ingest.PAYLOAD_ID)
+    history = bronze.read_history(spark, f"{out}/bronze_history")
+    silver = silver_ops.publish_silver_view(silver_ops.silver(live, history), "silver")
+    report = refresh_gold(silver, as_of, table, f"{out}/gold")
+    report.write.mode("append").parquet(f"{out}/checks")
+    failed = report.where(~F.col("gold_written")).limit(1).count()
+    if failed:
+        raise RuntimeError(f"silver checks failed; gold table {table!r} left unchanged")
+    return spark.table(table)
