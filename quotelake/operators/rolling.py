@@ -75,11 +75,15 @@ def with_global_ordinal(df: DataFrame, order_cols, partitions: int | None = None
             .drop(_PID, _MID, "_rl_start"))
 
 
-def trailing_mean(df: DataFrame, key: str, order: str, value: str, out: str,
-                  preceding: int = 24, block_rows: int = 4096,
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = mean of non-NULL ``value`` over the current row and the
-    ``preceding`` rows before it with the same ``key``, in ``order`` order."""
+def over_recent_rows(df: DataFrame, key: str, order: str, preceding: int, columns,
+                     block_rows: int = 4096, partitions: int | None = None) -> DataFrame:
+    """Add window columns that look at most ``preceding`` rows back per ``key``.
+
+    ``columns`` maps output names to functions of a window spec (partitioned
+    by key and block, ordered by position), e.g. ``lambda w: F.lag("t").over(w)``.
+    The expressions must not look further back than ``preceding`` rows or
+    forward at all; the blocks make that exact without one task per key.
+    """
     if block_rows <= preceding:
         raise ValueError("block_rows must exceed preceding")
     ordered = with_global_ordinal(df, [key, order], partitions)
@@ -89,9 +93,19 @@ def trailing_mean(df: DataFrame, key: str, order: str, value: str, out: str,
                .where(F.pmod(F.col(_G), F.lit(block_rows)) >= F.lit(block_rows - preceding))
                .withColumn(_BLK, block + F.lit(1))
                .withColumn(_LOOKBACK, F.lit(True)))
-    frame = (Window.partitionBy(key, _BLK).orderBy(_G)
-             .rowsBetween(-preceding, Window.currentRow))
-    return (own.unionByName(carried)
-            .withColumn(out, F.avg(value).over(frame))
-            .where(~F.col(_LOOKBACK))
-            .drop(_G, _BLK, _LOOKBACK))
+    window = Window.partitionBy(key, _BLK).orderBy(_G)
+    out = own.unionByName(carried)
+    for name, make in columns.items():
+        out = out.withColumn(name, make(window))
+    return out.where(~F.col(_LOOKBACK)).drop(_G, _BLK, _LOOKBACK)
+
+
+def trailing_mean(df: DataFrame, key: str, order: str, value: str, out: str,
+                  preceding: int = 24, block_rows: int = 4096,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = mean of non-NULL ``value`` over the current row and the
+    ``preceding`` rows before it with the same ``key``, in ``order`` order."""
+    def mean(w):
+        return F.avg(value).over(w.rowsBetween(-preceding, Window.currentRow))
+
+    return over_recent_rows(df, key, order, preceding, {out: mean}, block_rows, partitions)

@@ -10,6 +10,7 @@ DuckDB and compare the answers with the Spark jobs.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from quotelake.plans.common import AS_OF, ASSET
@@ -43,11 +44,14 @@ def reference_sql(name: str, as_of: str = AS_OF, asset: str = ASSET) -> str:
             for layer in _LAYERS if layer in needed]
     if not ctes:
         return body
-    return "WITH " + ",\n".join(ctes) + "\n" + body
+    head = "WITH " + ",\n".join(ctes)
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return head + ",\n" + stripped[5:]
+    return head + "\n" + body
 
 
 def _mentions(sql: str, layer: str) -> bool:
-    import re
     return re.search(rf"\b(FROM|JOIN)\s+{layer}\b", _strip_comments(sql), re.IGNORECASE) is not None
 
 
