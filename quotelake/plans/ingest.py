@@ -40,10 +40,14 @@ def ingest_snapshots(payloads: DataFrame, out: str) -> DataFrame:
     live rows as stored, with their ``payload_id``.
     """
     spark = payloads.sparkSession
-    classified = snap_ops.classify_snapshots(payloads)
-    snap_ops.status_report(classified).write.mode("append").parquet(f"{out}/snapshot_status")
-    bronze.write_live(snap_ops.flatten_snapshots(classified), f"{out}/bronze_live",
-                      extra_columns=("payload_id",))
+    # Both the report and the rows read the parsed payloads; keep them for this run only.
+    classified = snap_ops.classify_snapshots(payloads).drop("body").persist()
+    try:
+        snap_ops.status_report(classified).write.mode("append").parquet(f"{out}/snapshot_status")
+        bronze.write_live(snap_ops.flatten_snapshots(classified), f"{out}/bronze_live",
+                          extra_columns=("payload_id",))
+    finally:
+        classified.unpersist()
     return bronze.read_live_partitioned(spark, f"{out}/bronze_live", PAYLOAD_ID).select(*LIVE_COLUMNS)
 
 
@@ -86,9 +90,12 @@ def backfill_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_history(payloads: DataFrame, out: str) -> DataFrame:
     """Classify, report and write the backfill to ``out``/bronze_history."""
     spark = payloads.sparkSession
-    classified = hist_ops.classify_history(payloads)
-    hist_ops.status_report(classified).write.mode("append").parquet(f"{out}/history_status")
-    bronze.write_history(hist_ops.backfill_rows(classified), f"{out}/bronze_history")
+    classified = hist_ops.classify_history(payloads).drop("body").persist()
+    try:
+        hist_ops.status_report(classified).write.mode("append").parquet(f"{out}/history_status")
+        bronze.write_history(hist_ops.backfill_rows(classified), f"{out}/bronze_history")
+    finally:
+        classified.unpersist()
     return bronze.read_history(spark, f"{out}/bronze_history")
 
 

@@ -23,11 +23,11 @@ def tracked_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "snapshot_payloads")
+    return spread(read_table(spark, data_dir, "snapshot_payloads"))
 
 
 def history_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "history_payloads")
+    return spread(read_table(spark, data_dir, "history_payloads"))
 
 
 def live_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,17 @@ def live_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "history_quotes")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields too few splits.
+
+    Parsing payload bodies is CPU-heavy.  Landed payloads are normally many
+    files and already split finely; a few large files with one row group each
+    would otherwise be parsed by one task.  Only then are the rows dealt out
+    round-robin before parsing.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
