@@ -148,3 +148,26 @@ def payload_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.lit("history").alias("kind"), F.lit(None).cast("date").alias("day"),
                     "status", "n_payloads"))
     return snaps.unionByName(hist)
+
+
+def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened bronze live rows of the usable snapshot payloads, without writing them."""
+    return snap_ops.flatten_snapshots(snap_ops.classify_snapshots(tables.snapshot_payloads(spark, data_dir)))
+
+
+def payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every landed payload of both kinds, ``kind`` telling them apart."""
+    snaps = snapshot_payload_status(spark, data_dir).select(
+        F.lit("snapshot").alias("kind"), "payload_id", F.lit(None).cast("string").alias("coin_id"),
+        F.lit(None).cast("int").alias("chunk_no"), "http_status", "status")
+    hist = history_payload_status(spark, data_dir).select(
+        F.lit("history").alias("kind"), "payload_id", "coin_id", "chunk_no", "http_status", "status")
+    return snaps.unionByName(hist)
+
+
+def cap_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price pair of the usable range responses with its cap from the same response."""
+    classified = hist_ops.classify_history(tables.history_payloads(spark, data_dir))
+    return (hist_ops.attach_caps(hist_ops.price_points(classified), hist_ops.cap_points(classified))
+            .select("payload_id", "coin_id", "chunk_no", "pos", "ts_ms", "timestamp",
+                    F.col("value").alias("price_usd"), "market_cap"))

@@ -156,3 +156,25 @@ def payloads_to_gold(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str
     if failed:
         raise RuntimeError(f"silver checks failed; gold table {table!r} left unchanged")
     return spark.table(table)
+
+
+def standardized_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze live quotes in silver columns, before the dedup."""
+    from quotelake.sources import tables
+    return silver_ops.standardize_live(tables.live_quotes(spark, data_dir))
+
+
+def standardized_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze history quotes in silver columns, before the dedup."""
+    from quotelake.sources import tables
+    return silver_ops.standardize_history(tables.history_quotes(spark, data_dir))
+
+
+def unioned_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both standardized sources as one bag of rows; duplicates stay."""
+    return silver_ops.union_sources(standardized_live(spark, data_dir), standardized_history(spark, data_dir))
+
+
+def shifted_silver(spark: SparkSession, data_dir: str, hours: int = 1) -> DataFrame:
+    """Silver in gold's local time (UTC+1), without ``data_source``."""
+    return gold_ops.shift_time(silver_rows(spark, data_dir), hours)
