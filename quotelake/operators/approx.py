@@ -7,7 +7,7 @@ sketch per group and only sketches cross the network, whatever the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch; a 5% bound is
@@ -24,15 +24,21 @@ def distinct_assets_daily(live: DataFrame, rsd: float = DISTINCT_RSD) -> DataFra
             .agg(F.approx_count_distinct("coin_id", rsd).alias("n_assets_approx")))
 
 
-def top_quoted_assets(live: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` assets with the most live rows.
+def top_quoted_assets(live: DataFrame, n: int = 10, heavy_share: float = 0.05) -> DataFrame:
+    """The ``n`` most quoted assets, plus any other asset above ``heavy_share`` of all rows.
 
-    Per-asset counts are combined map-side, so only one partial count per
-    asset and task is shuffled; the counts are therefore exact, which is
-    within any approximation bound.  Ties at the cut go by ``coin_id``.
+    Every asset heavy enough to skew a job is listed even when more than
+    ``n`` are.  Per-asset counts are combined map-side, so only one partial
+    count per asset and task is shuffled; the counts are therefore exact,
+    which is within any approximation bound.  Ties at the cut go by ``coin_id``.
     """
     counts = live.groupBy("coin_id").agg(F.count(F.lit(1)).alias("n_rows_approx"))
-    return counts.orderBy(F.col("n_rows_approx").desc(), F.col("coin_id")).limit(n)
+    everything = Window.partitionBy()
+    rank = F.row_number().over(Window.orderBy(F.col("n_rows_approx").desc(), F.col("coin_id")))
+    ranked = counts.select("coin_id", "n_rows_approx", rank.alias("_rank"),
+                           F.sum("n_rows_approx").over(everything).alias("_total"))
+    heavy = F.col("n_rows_approx") > F.lit(heavy_share) * F.col("_total")
+    return ranked.where((F.col("_rank") <= n) | heavy).select("coin_id", "n_rows_approx")
 
 
 def deviation_quantiles(metrics: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -170,3 +170,41 @@ def near_duplicate_instants(silver: DataFrame) -> DataFrame:
     return (joined.where(F.col("history_observed_at") != F.col("live_observed_at"))
             .select(hist["coin_id"], "live_observed_at", "history_observed_at",
                     "live_price", "history_price"))
+
+
+def daily_ohlc(silver: DataFrame, hours: int = 1) -> DataFrame:
+    """Daily open, high, low, close per asset in local time (UTC+``hours``).
+
+    Only non-NULL prices count; open and close are the prices of the day's
+    first and last observation.  ``min_by``/``max_by`` combine map-side, so a
+    hot asset's days are reduced before the shuffle.
+    """
+    local = silver.where(F.col("price").isNotNull()).select(
+        "coin_id", "price",
+        (F.col("observed_at") + F.make_dt_interval(F.lit(0), F.lit(hours))).alias("t"))
+    return (local.groupBy("coin_id", F.to_date("t").alias("day"))
+            .agg(F.min_by("price", "t").alias("open"),
+                 F.max("price").alias("high"),
+                 F.min("price").alias("low"),
+                 F.max_by("price", "t").alias("close"),
+                 F.count(F.lit(1)).alias("n_obs")))
+
+
+def listing_coverage(tracked: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per tracked asset: observation span, count, and observations dated before listing.
+
+    The watch list is joined to silver first (it is a fixed list, small
+    enough for adaptive execution to broadcast), so one aggregation gives
+    every figure; assets never observed still get a row with zero counts.
+    """
+    listed = tracked.select("coin_id", "added_at", "active")
+    per_asset = (silver.join(listed.select("coin_id", "added_at"), "coin_id")
+                 .groupBy("coin_id")
+                 .agg(F.min("observed_at").alias("first_observed_at"),
+                      F.max("observed_at").alias("last_observed_at"),
+                      F.count(F.lit(1)).alias("n_obs"),
+                      F.count_if(F.col("observed_at") < F.col("added_at")).alias("n_before_listing")))
+    return (listed.join(per_asset, "coin_id", "left")
+            .select("coin_id", "active", "added_at", "first_observed_at", "last_observed_at",
+                    F.coalesce("n_obs", F.lit(0).cast("long")).alias("n_obs"),
+                    F.coalesce("n_before_listing", F.lit(0).cast("long")).alias("n_before_listing")))

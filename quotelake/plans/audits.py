@@ -88,3 +88,13 @@ def approx_top_quoted_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_deviation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deviation percentiles per asset over all history."""
     return approx.deviation_quantiles(gold_ops.full_history_metrics(silver_rows(spark, data_dir)))
+
+
+def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, high, low and close per asset in the dashboard's local time."""
+    return audits.daily_ohlc(silver_rows(spark, data_dir))
+
+
+def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked asset, its observation span and quotes dated before its listing."""
+    return audits.listing_coverage(tables.tracked_assets(spark, data_dir), silver_rows(spark, data_dir))

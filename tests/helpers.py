@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -22,7 +23,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
-        if pd.api.types.is_datetime64_any_dtype(df[c]):
+        values = df[c].dropna()
+        is_date = df[c].dtype == object and len(values) and isinstance(values.iloc[0], dt.date)
+        if pd.api.types.is_datetime64_any_dtype(df[c]) or is_date:
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
         elif df[c].dtype == object:
             df[c] = df[c].astype(object).where(df[c].notna(), None)
