@@ -1,14 +1,18 @@
 """Partitioned Parquet tables updated by keyed merge.
 
 Without a transactional table format, a merge rewrites only the partitions
-its new rows touch: the stored rows of those partitions are read back (a
-semi-join on the partition columns, so only those folders are scanned),
+its new rows touch: the stored rows of those partitions are read back,
 unioned with the new rows, reduced to one row per key by the caller's rule,
 checkpointed to the shared folder, and written with dynamic partition
 overwrite.  The checkpoint materializes the result before the old files of
 those partitions are replaced, and keeps a retried write from re-reading a
 half-replaced folder.
 
+Only the touched folders are scanned: the distinct values of each partition
+column in the new rows (a handful per batch: assets times months) are
+collected and applied as a static partition filter, and a semi-join on the
+exact value combinations then drops folders the filter lets through.
+
 Merges are safe to replay: when the rule is a maximum (or minimum) over a
 total order, merging the same rows twice, or batches in another order, gives
 the same table.
@@ -20,6 +24,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.session import ensure_checkpoint_dir
@@ -34,6 +39,23 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*schema.fieldNames())
 
 
+def prune_to(stored: DataFrame, touched: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """``stored`` filtered to the partition values that occur in ``touched``.
+
+    The filter uses partition columns only, so Spark skips other folders
+    before listing their files.
+    """
+    cond = F.lit(True)
+    for c in partition_cols:
+        values = [r[0] for r in touched.select(c).distinct().collect()]
+        present = [v for v in values if v is not None]
+        pred = F.col(c).isin(present) if present else F.lit(False)
+        if len(present) < len(values):
+            pred = pred | F.col(c).isNull()
+        cond = cond & pred
+    return stored.where(cond)
+
+
 def merge_into(spark: SparkSession, path: str, schema: T.StructType, new_rows: DataFrame,
                partition_cols: list[str], resolve: Callable[[DataFrame], DataFrame],
                sort_cols: list[str] | None = None) -> None:
@@ -45,7 +67,7 @@ def merge_into(spark: SparkSession, path: str, schema: T.StructType, new_rows: D
     ensure_checkpoint_dir(spark)
     new_rows = new_rows.select(*schema.fieldNames())
     touched = new_rows.select(*partition_cols).distinct()
-    stored = read_store(spark, path, schema)
+    stored = prune_to(read_store(spark, path, schema), touched, partition_cols)
     cond = [stored[c].eqNullSafe(touched[c]) for c in partition_cols]
     current = stored.join(touched, cond, "left_semi")
     merged = resolve(current.unionByName(new_rows)).select(*schema.fieldNames()).checkpoint()
