@@ -16,19 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.operators import gold as gold_ops
 from quotelake.operators import silver as silver_ops
 from quotelake.plans.common import AS_OF
-from quotelake.plans.merges import merge_silver, read_silver
+from quotelake.plans.merges import SILVER_STORE, merge_silver, read_silver
 from quotelake.session import new_work_dir
 from quotelake.sources import keyed_store, tables
-from quotelake.sources.schemas import GOLD, LIVE_QUOTES
+from quotelake.sources.schemas import GOLD, LIVE_QUOTES, SILVER
 from quotelake.streaming.ingest import file_stream
 
 
 def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str, as_of,
                  assets: DataFrame | None = None) -> None:
     """Recompute and store gold for ``assets`` (all assets when None)."""
-    silver = read_silver(spark, silver_path)
-    if assets is not None:
-        silver = silver.join(assets, silver["coin_id"].eqNullSafe(assets["coin_id"]), "left_semi")
+    if assets is None:
+        silver = read_silver(spark, silver_path)
+    else:
+        stored = keyed_store.prune_to(keyed_store.read_store(spark, silver_path, SILVER_STORE),
+                                      assets, ["coin_id"])
+        silver = (stored.join(assets, stored["coin_id"].eqNullSafe(assets["coin_id"]), "left_semi")
+                  .select(*SILVER.fieldNames()))
     fresh = gold_ops.gold(silver, as_of).checkpoint()
     (fresh.repartition("coin_id").sortWithinPartitions("coin_id", "observed_at")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -195,3 +195,15 @@ def test_status_stream_counts_each_payload_once(spark, scratch, files):
     got = monitors.payload_status(spark, landing, out, max_files_per_trigger=files,
                                   table=f"test_status_{files}")
     assert sorted((r.status, r.n_payloads) for r in got.collect()) == [("empty", 2), ("http_error", 1)]
+
+
+def test_history_stream_equals_batch_backfill(spark, sf001, scratch):
+    from quotelake.plans import ingest
+    streamed = ingest_stream.ingest_history_stream(spark, sf001, f"{scratch}/out", glob="history_payloads.parquet")
+    assert sorted(streamed.collect()) == sorted(ingest.backfill_extract(spark, sf001).collect())
+
+
+def test_snapshot_stream_equals_batch_ingest(spark, sf001, scratch):
+    from quotelake.plans import ingest
+    streamed = ingest_stream.ingest_snapshot_stream(spark, sf001, f"{scratch}/out", glob="snapshot_payloads.parquet")
+    assert sorted(streamed.collect()) == sorted(ingest.snapshot_rows(spark, sf001).collect())
