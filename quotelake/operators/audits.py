@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.time import (EPOCH_SQL, hours_between, ingest_hour_ts, ts_literal,
-                                      ts_to_epoch_seconds)
+from quotelake.functions.time import (EPOCH_SQL, as_naive_utc, hours_between, ingest_hour_ts,
+                                      ts_literal, ts_to_epoch_seconds)
 from quotelake.operators import silver as silver_ops
 from quotelake.operators.rolling import over_recent_rows
 
@@ -105,7 +105,6 @@ def stale_assets(tracked: DataFrame, silver: DataFrame, as_of, silent_hours: int
 
 
 def _minus_hours(as_of, hours: int) -> dt.datetime:
-    from quotelake.functions.time import as_naive_utc
     return as_naive_utc(as_of) - dt.timedelta(hours=hours)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.operators import dashboard
 from quotelake.operators import gold as gold_ops
 from quotelake.operators import silver as silver_ops
 from quotelake.sources import tables
@@ -30,5 +31,4 @@ def gold_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 
 def latest_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Each asset's newest gold row."""
-    from quotelake.operators.dashboard import latest_per_asset
-    return latest_per_asset(gold_rows(spark, data_dir, as_of))
+    return dashboard.latest_per_asset(gold_rows(spark, data_dir, as_of))

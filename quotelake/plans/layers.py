@@ -17,7 +17,8 @@ from quotelake.operators import quality
 from quotelake.operators import silver as silver_ops
 from quotelake.plans.common import AS_OF, gold_rows, silver_rows
 from quotelake.session import ensure_checkpoint_dir, new_work_dir
-from quotelake.sources import store
+from quotelake.plans import ingest
+from quotelake.sources import bronze, store, tables
 
 
 def silver_build(spark: SparkSession, data_dir: str, view: str = "silver") -> DataFrame:
@@ -141,9 +142,6 @@ def payloads_to_gold(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str
     around the write.  Returns the published gold table.  Raises if a silver
     check fails, leaving gold as it was.
     """
-    from quotelake.plans import ingest
-    from quotelake.sources import bronze, tables
-
     out = out or new_work_dir(spark, "payloads_to_gold")
     ingest.ingest_snapshots(tables.snapshot_payloads(spark, data_dir), out)
     ingest.backfill_history(tables.history_payloads(spark, data_dir), out)
@@ -160,13 +158,11 @@ def payloads_to_gold(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str
 
 def standardized_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze live quotes in silver columns, before the dedup."""
-    from quotelake.sources import tables
     return silver_ops.standardize_live(tables.live_quotes(spark, data_dir))
 
 
 def standardized_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze history quotes in silver columns, before the dedup."""
-    from quotelake.sources import tables
     return silver_ops.standardize_history(tables.history_quotes(spark, data_dir))
 
 
