@@ -228,3 +228,14 @@ def test_not_null_checks_count_nulls_not_nan(spark):
     report = {r.column_name: (r.failures, r.passed) for r in
               quality.not_null_checks(silver_rows(spark, rows), "silver", quality.SILVER_CHECKS).collect()}
     assert report == {"coin_id": (0, True), "price": (1, False), "observed_at": (0, True)}
+
+
+def test_ingest_hour_parts_ignore_session_time_zone(spark):
+    body = '{"aaa": {"usd": 1, "last_updated_at": 1704067200}}'
+    df = snapshots_df(spark, [(1, dt.datetime(2024, 1, 2, 3, 11, 7), 200, body)])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = snapshots.flatten_snapshots(snapshots.classify_snapshots(df)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.year, row.month, row.day, row.hour, row.timestamp) == (2024, 1, 2, 3, 1704067200)
