@@ -117,7 +117,9 @@ def _per_instant(live: DataFrame, history: DataFrame) -> DataFrame:
             .agg(F.count_if(is_live).alias("n_live"),
                  F.count_if(~is_live).alias("n_history"),
                  F.max(F.when(is_live, F.struct("price", "market_cap")))["price"].alias("live_price"),
-                 F.max(F.when(~is_live, F.struct("price", "market_cap")))["price"].alias("history_price")))
+                 F.max(F.when(~is_live, F.struct("price", "market_cap")))["price"].alias("history_price"),
+                 F.max(F.when(is_live, F.struct("price", "market_cap")))["market_cap"].alias("live_cap"),
+                 F.max(F.when(~is_live, F.struct("price", "market_cap")))["market_cap"].alias("history_cap")))
 
 
 def silver_source_mix(live: DataFrame, history: DataFrame) -> DataFrame:
@@ -145,6 +147,23 @@ def source_overlap_conflicts(live: DataFrame, history: DataFrame) -> DataFrame:
         F.try_divide(abs_diff, F.abs(F.col("history_price"))).alias("rel_diff"))
 
 
+def cap_consistency(live: DataFrame, history: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Instants quoted by both sources whose winning market caps differ by more than ``tolerance``.
+
+    The caps are those of each source's winning row under the silver rule.
+    ``rel_diff`` is relative to the history cap; a NULL or zero cap on either
+    side counts as a disagreement unless both are NULL.
+    """
+    inst = _per_instant(live, history).where((F.col("n_live") > 0) & (F.col("n_history") > 0))
+    abs_diff = F.abs(F.col("live_cap") - F.col("history_cap"))
+    rel_diff = F.try_divide(abs_diff, F.abs(F.col("history_cap")))
+    one_missing = F.col("live_cap").isNull() != F.col("history_cap").isNull()
+    disagree = one_missing | F.coalesce(rel_diff > F.lit(tolerance), abs_diff > F.lit(0.0), F.lit(False))
+    return inst.where(disagree).select(
+        "coin_id", "observed_at", "live_cap", "history_cap",
+        abs_diff.alias("abs_diff"), rel_diff.alias("rel_diff"))
+
+
 def _truncate_to_second(c) -> F.Column:
     micros = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_SQL), c)
     whole = (micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)

@@ -98,3 +98,8 @@ def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked asset, its observation span and quotes dated before its listing."""
     return audits.listing_coverage(tables.tracked_assets(spark, data_dir), silver_rows(spark, data_dir))
+
+
+def cap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instants where the live and history market caps disagree by more than 1%."""
+    return audits.cap_consistency(tables.live_quotes(spark, data_dir), tables.history_quotes(spark, data_dir))

@@ -132,23 +132,37 @@ def dashboard_replay(spark: SparkSession, data_dir: str, first="2025-12-25 00:00
     return replay_latest(silver_rows(spark, data_dir), replay_as_of_values(first, last, step_days))
 
 
+def refresh_from_bronze(spark: SparkSession, live_root: str, history_root: str, as_of=AS_OF,
+                        table: str = "gold", gold_root: str | None = None) -> DataFrame:
+    """The hourly transform over landed bronze folders.
+
+    Reads every bronze live file (both folder layouts, so new partitions are
+    picked up) and every per-asset history folder, publishes silver as a view,
+    and refreshes gold with the not-null checks around the write.  Returns the
+    check report; late or repeated bronze rows of any age are absorbed
+    because everything is recomputed.
+    """
+    gold_root = gold_root or new_work_dir(spark, "gold")
+    live = bronze.read_live(spark, live_root, ingest.PAYLOAD_ID)
+    history = bronze.read_history(spark, history_root)
+    silver = silver_ops.publish_silver_view(silver_ops.silver(live, history), "silver")
+    return refresh_gold(silver, as_of, table, gold_root)
+
+
 def payloads_to_gold(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str = "gold",
                      out: str | None = None) -> DataFrame:
     """End-to-end refresh from raw responses to the gold table.
 
     Ingests snapshots (appending bronze live partitions) and backfills history
-    (replacing per-asset bronze history folders), rebuilds the silver view
-    from those bronze folders, then refreshes gold with the not-null checks
-    around the write.  Returns the published gold table.  Raises if a silver
-    check fails, leaving gold as it was.
+    (replacing per-asset bronze history folders), then runs the hourly
+    transform over those folders.  Returns the published gold table.  Raises
+    if a silver check fails, leaving gold as it was.
     """
     out = out or new_work_dir(spark, "payloads_to_gold")
     ingest.ingest_snapshots(tables.snapshot_payloads(spark, data_dir), out)
     ingest.backfill_history(tables.history_payloads(spark, data_dir), out)
-    live = bronze.read_live_partitioned(spark, f"{out}/bronze_live", ingest.PAYLOAD_ID)
-    history = bronze.read_history(spark, f"{out}/bronze_history")
-    silver = silver_ops.publish_silver_view(silver_ops.silver(live, history), "silver")
-    report = refresh_gold(silver, as_of, table, f"{out}/gold")
+    report = refresh_from_bronze(spark, f"{out}/bronze_live", f"{out}/bronze_history", as_of,
+                                 table, f"{out}/gold")
     report.write.mode("append").parquet(f"{out}/checks")
     failed = report.where(~F.col("gold_written")).limit(1).count()
     if failed:

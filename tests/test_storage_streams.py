@@ -207,3 +207,11 @@ def test_snapshot_stream_equals_batch_ingest(spark, sf001, scratch):
     from quotelake.plans import ingest
     streamed = ingest_stream.ingest_snapshot_stream(spark, sf001, f"{scratch}/out", glob="snapshot_payloads.parquet")
     assert sorted(streamed.collect()) == sorted(ingest.snapshot_rows(spark, sf001).collect())
+
+
+def test_payloads_to_gold_equals_gold_over_flattened_payloads(spark, sf001, scratch):
+    from quotelake.plans import ingest
+    live = ingest.snapshot_rows(spark, sf001).drop("payload_id")
+    want = gold_ops.gold(silver_ops.silver(live, ingest.backfill_extract(spark, sf001)), "2026-01-01 00:00:00")
+    got = layers.payloads_to_gold(spark, sf001, table="test_gold_e2e", out=f"{scratch}/out")
+    assert sorted(got.collect()) == sorted(want.collect())
