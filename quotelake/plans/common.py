@@ -8,6 +8,7 @@ these are only their defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators import dashboard
 from quotelake.operators import gold as gold_ops
@@ -29,6 +30,17 @@ def gold_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return gold_ops.gold(silver_rows(spark, data_dir), as_of)
 
 
+def asset_gold_rows(spark: SparkSession, data_dir: str, coin_id: str, as_of=AS_OF) -> DataFrame:
+    """Gold of one asset.
+
+    Averages never cross assets, so the asset filter is applied to silver
+    first; Catalyst pushes it through the dedup and the union into both
+    bronze scans, and only that asset's rows are numbered and averaged.
+    """
+    one = silver_rows(spark, data_dir).where(F.col("coin_id") == F.lit(coin_id))
+    return gold_ops.gold(one, as_of)
+
+
 def latest_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Each asset's newest gold row."""
     return dashboard.latest_per_asset(gold_rows(spark, data_dir, as_of))

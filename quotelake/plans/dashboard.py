@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import dashboard as ops
-from quotelake.plans.common import AS_OF, ASSET, gold_rows, latest_rows
+from quotelake.plans.common import AS_OF, ASSET, asset_gold_rows, gold_rows, latest_rows
 
 
 def gold_newest_first(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -31,17 +31,17 @@ def asset_list(spark: SparkSession, data_dir: str, as_of=AS_OF,
 
 def asset_history(spark: SparkSession, data_dir: str, as_of=AS_OF, coin_id: str = ASSET) -> DataFrame:
     """One asset's gold rows oldest first, behind its price chart."""
-    return ops.asset_history(gold_rows(spark, data_dir, as_of), coin_id)
+    return ops.asset_history(asset_gold_rows(spark, data_dir, coin_id, as_of), coin_id)
 
 
 def asset_kpis(spark: SparkSession, data_dir: str, as_of=AS_OF, coin_id: str = ASSET) -> DataFrame:
     """Headline figures of the selected asset."""
-    return ops.asset_kpis(gold_rows(spark, data_dir, as_of), coin_id)
+    return ops.asset_kpis(asset_gold_rows(spark, data_dir, coin_id, as_of), coin_id)
 
 
 def asset_series(spark: SparkSession, data_dir: str, as_of=AS_OF, coin_id: str = ASSET) -> DataFrame:
     """Price and moving average of the selected asset in long form."""
-    return ops.asset_series(gold_rows(spark, data_dir, as_of), coin_id)
+    return ops.asset_series(asset_gold_rows(spark, data_dir, coin_id, as_of), coin_id)
 
 
 def latest_per_asset(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
