@@ -239,3 +239,13 @@ def test_ingest_hour_parts_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (row.year, row.month, row.day, row.hour, row.timestamp) == (2024, 1, 2, 3, 1704067200)
+
+
+def test_strict_classification_fails_inside_spark(spark):
+    from quotelake.operators.payloads import classify_payloads
+    good = snapshots_df(spark, [(1, T0, 200, '{"aaa": {"usd": 1}}'), (2, T0, 200, "{}")])
+    assert [r.status for r in classify_payloads(good, "snapshot", strict=True).orderBy("payload_id").collect()] \
+        == ["ok", "empty"]
+    bad = snapshots_df(spark, [(1, T0, 200, '{"aaa": {"usd": 1}}'), (7, T0, 503, "<html>")])
+    with pytest.raises(Exception, match="snapshot payload 7 is http_error"):
+        classify_payloads(bad, "snapshot", strict=True).collect()
