@@ -1,0 +1 @@
+"""Column expressions: time-zone-free time arithmetic and display text."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: payload parsing, layers, windows, views, checks and reports."""

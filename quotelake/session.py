@@ -22,6 +22,7 @@ def build_session(app_name: str = "quotelake", master: str | None = None,
 
     Adaptive execution is on so that joins switch to broadcast only when the
     measured side is small and skewed shuffle partitions are split at run time.
+    Checkpoint files are removed once nothing refers to them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,7 +31,8 @@ def build_session(app_name: str = "quotelake", master: str | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

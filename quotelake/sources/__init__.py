@@ -1,0 +1 @@
+"""Declared schemas, table readers, bronze folders, published tables and keyed-merge stores."""

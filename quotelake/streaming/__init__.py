@@ -1,0 +1 @@
+"""Restartable Structured Streaming jobs: ingest, running monitors and incremental gold."""
