@@ -26,19 +26,27 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Gold for ``as_of`` computed from the bronze tables, without storing it."""
-    return gold_ops.gold(silver_rows(spark, data_dir), as_of)
+    """Gold for ``as_of`` computed from the bronze tables, without storing it.
+
+    Reads old bronze rows only for assets too sparse to fill their first
+    averages from the recent rows (see :func:`gold_from_bronze`).
+    """
+    return gold_ops.gold_from_bronze(tables.live_quotes(spark, data_dir),
+                                     tables.history_quotes(spark, data_dir), as_of)
 
 
 def asset_gold_rows(spark: SparkSession, data_dir: str, coin_id: str, as_of=AS_OF) -> DataFrame:
     """Gold of one asset.
 
-    Averages never cross assets, so the asset filter is applied to silver
-    first; Catalyst pushes it through the dedup and the union into both
-    bronze scans, and only that asset's rows are numbered and averaged.
+    Averages never cross assets, so the asset filter is applied to both
+    bronze tables first, where it reaches the Parquet scans, and only that
+    asset's rows are deduplicated, numbered and averaged.
     """
-    one = silver_rows(spark, data_dir).where(F.col("coin_id") == F.lit(coin_id))
-    return gold_ops.gold(one, as_of)
+    def one(df: DataFrame) -> DataFrame:
+        return df.where(F.col("coin_id") == F.lit(coin_id))
+
+    return gold_ops.gold_from_bronze(one(tables.live_quotes(spark, data_dir)),
+                                     one(tables.history_quotes(spark, data_dir)), as_of)
 
 
 def latest_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

@@ -249,3 +249,26 @@ def test_strict_classification_fails_inside_spark(spark):
     bad = snapshots_df(spark, [(1, T0, 200, '{"aaa": {"usd": 1}}'), (7, T0, 503, "<html>")])
     with pytest.raises(Exception, match="snapshot payload 7 is http_error"):
         classify_payloads(bad, "snapshot", strict=True).collect()
+
+
+def test_gold_from_bronze_reads_old_rows_only_for_sparse_assets(spark):
+    live_schema = ("coin_id string, price double, market_cap double, total_volume double, timestamp long, "
+                   "year int, month int, day int, hour int")
+    hist_schema = "coin_id string, timestamp timestamp_ntz, price_usd double, market_cap double"
+    as_of = dt.datetime(2026, 1, 1)
+    epoch = dt.datetime(1970, 1, 1)
+
+    def live_row(coin, t, p):
+        return (coin, p, 1.0, 0.0, int((t - epoch).total_seconds()), t.year, t.month, t.day, t.hour)
+
+    # "dense" has hourly quotes for three weeks; "sparse" quotes once a month
+    # with a long gap, so its first recent averages need rows from months ago.
+    live = [live_row("dense", as_of - dt.timedelta(hours=h), float(h % 17)) for h in range(500)]
+    live += [live_row("sparse", as_of - dt.timedelta(days=30 * k + 1), float(k)) for k in range(30)]
+    hist = [("sparse", as_of - dt.timedelta(days=400 + k), float(100 + k), None) for k in range(5)]
+    live_df = spark.createDataFrame(live, live_schema)
+    hist_df = spark.createDataFrame(hist, hist_schema)
+    fast = gold.gold_from_bronze(live_df, hist_df, as_of)
+    full = gold.gold(silver.silver(live_df, hist_df), as_of)
+    assert sorted(fast.collect()) == sorted(full.collect())
+    assert {r.coin_id for r in fast.collect()} == {"dense", "sparse"}
