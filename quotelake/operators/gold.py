@@ -93,26 +93,23 @@ def gold(silver: DataFrame, as_of, days: int = 7) -> DataFrame:
     return keep_recent(metrics(lookback_slice(shifted, since)), as_of, days)
 
 
-def gold_from_bronze(live: DataFrame, history: DataFrame, as_of, days: int = 7,
-                     lookback_days: int = 7, preceding: int = FRAME_ROWS - 1) -> DataFrame:
-    """Gold straight from the bronze tables, reading old rows only where needed.
-
-    Equal to ``gold(silver(live, history), as_of)``.  Phase one reads bronze
-    rows from ``lookback_days`` before the cut onward; the filter is on the raw
-    columns, so it reaches the Parquet scans as a pushed filter.  An asset
-    with fewer than ``preceding`` silver rows in that lookback still needs
-    older rows for its first averages: phase two reads older rows for those
-    assets only (their ids, at most one per asset, are collected and pushed
-    down as an ``IN`` filter) and is skipped when there are none.  Silver's
-    dedup stays exact because all copies of a key share its instant.
+def silver_since(live: DataFrame, history: DataFrame, since_utc: dt.datetime, lookback_days: int = 7,
+                 preceding: int = FRAME_ROWS - 1) -> DataFrame:
+    """Silver rows enough to average every row at or after ``since_utc`` exactly.
+
+    Phase one reads bronze rows from ``lookback_days`` before ``since_utc``
+    onward; the filter is on the raw columns, so it reaches the Parquet scans
+    as a pushed filter.  An asset with fewer than ``preceding`` silver rows
+    in that lookback still needs older rows for its first averages: phase two
+    reads older rows for those assets only (their ids, at most one per asset,
+    are collected and pushed down as an ``IN`` filter) and is skipped when
+    there are none.  Silver's dedup stays exact because all copies of a key
+    share its instant.
     """
-    since = cutoff(as_of, days)
-    since_utc = since - dt.timedelta(hours=1)
     start_utc = since_utc - dt.timedelta(days=lookback_days)
     start_epoch = int((start_utc - dt.datetime(1970, 1, 1)).total_seconds())
-    recent_live = live.where(F.col("timestamp") >= F.lit(start_epoch))
-    recent_hist = history.where(F.col("timestamp") >= ts_literal(start_utc))
-    recent = _silver(recent_live, recent_hist)
+    recent = _silver(live.where(F.col("timestamp") >= F.lit(start_epoch)),
+                     history.where(F.col("timestamp") >= ts_literal(start_utc)))
     lookback_counts = (recent.where(F.col("observed_at") < ts_literal(since_utc))
                        .groupBy("coin_id").agg(F.count(F.lit(1)).alias("_n")))
     needing = (recent.where(F.col("observed_at") >= ts_literal(since_utc)).select("coin_id").distinct()
@@ -120,20 +117,31 @@ def gold_from_bronze(live: DataFrame, history: DataFrame, as_of, days: int = 7,
                .where(F.coalesce(F.col("_n"), F.lit(0)) < preceding)
                .select("coin_id"))
     short = [r["coin_id"] for r in needing.collect()]
-    rows = recent
-    if short:
-        present = [c for c in short if c is not None]
-
-        def of_short(df):
-            cond = F.col("coin_id").isin(present) if present else F.lit(False)
-            if len(present) < len(short):
-                cond = cond | F.col("coin_id").isNull()
-            return df.where(cond)
-        old_live = of_short(live.where((F.col("timestamp") < F.lit(start_epoch)) | F.col("timestamp").isNull()))
-        old_hist = of_short(history.where((F.col("timestamp") < ts_literal(start_utc))
-                                          | F.col("timestamp").isNull()))
-        rows = recent.unionByName(_silver(old_live, old_hist))
-    return gold(rows, as_of, days)
+    if not short:
+        return recent
+    present = [c for c in short if c is not None]
+
+    def of_short(df: DataFrame) -> DataFrame:
+        cond = F.col("coin_id").isin(present) if present else F.lit(False)
+        if len(present) < len(short):
+            cond = cond | F.col("coin_id").isNull()
+        return df.where(cond)
+
+    old_live = of_short(live.where((F.col("timestamp") < F.lit(start_epoch)) | F.col("timestamp").isNull()))
+    old_hist = of_short(history.where((F.col("timestamp") < ts_literal(start_utc))
+                                      | F.col("timestamp").isNull()))
+    return recent.unionByName(_silver(old_live, old_hist))
+
+
+def gold_from_bronze(live: DataFrame, history: DataFrame, as_of, days: int = 7,
+                     lookback_days: int = 7, preceding: int = FRAME_ROWS - 1) -> DataFrame:
+    """Gold straight from the bronze tables, equal to ``gold(silver(live, history), as_of)``.
+
+    Reads old bronze rows only for assets too sparse to fill their first
+    averages from the recent ones (:func:`silver_since`).
+    """
+    since_utc = cutoff(as_of, days) - dt.timedelta(hours=1)
+    return gold(silver_since(live, history, since_utc, lookback_days, preceding), as_of, days)
 
 
 def _silver(live: DataFrame, history: DataFrame) -> DataFrame:

@@ -128,8 +128,16 @@ def replay_latest(silver: DataFrame, as_of_values, days: int = 7) -> DataFrame:
 
 def dashboard_replay(spark: SparkSession, data_dir: str, first="2025-12-25 00:00:00",
                      last=AS_OF, step_days: int = 1) -> DataFrame:
-    """Latest-per-asset panel at each day end of the final week, from data known then."""
-    return replay_latest(silver_rows(spark, data_dir), replay_as_of_values(first, last, step_days))
+    """Latest-per-asset panel at each day end of the final week, from data known then.
+
+    Only the silver rows from a week before the first ``as_of`` onward, and
+    the rows their averages need, are read (:func:`gold_ops.silver_since`).
+    """
+    values = replay_as_of_values(first, last, step_days)
+    since_utc = min(values) - dt.timedelta(days=7, hours=1)
+    silver = gold_ops.silver_since(tables.live_quotes(spark, data_dir),
+                                   tables.history_quotes(spark, data_dir), since_utc)
+    return replay_latest(silver, values)
 
 
 def refresh_from_bronze(spark: SparkSession, live_root: str, history_root: str, as_of=AS_OF,
