@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import approx, audits, quality
 from quotelake.operators import gold as gold_ops
+from quotelake.operators import silver as silver_ops
 from quotelake.plans.common import AS_OF, silver_rows
 from quotelake.sources import tables
 
@@ -54,8 +55,16 @@ def hourly_coverage_gaps(spark: SparkSession, data_dir: str, since: str = SPAN_S
 
 
 def stale_assets(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Tracked assets with no observation in the last 24 hours."""
-    return audits.stale_assets(tables.tracked_assets(spark, data_dir), silver_rows(spark, data_dir), as_of)
+    """Tracked assets with no observation in the last 24 hours.
+
+    Silver keeps every (asset, instant) key, so the latest observation per
+    asset is taken straight from the standardized bronze union, a map-side
+    ``max`` without silver's dedup shuffle.
+    """
+    observations = silver_ops.union_sources(
+        silver_ops.standardize_live(tables.live_quotes(spark, data_dir)),
+        silver_ops.standardize_history(tables.history_quotes(spark, data_dir)))
+    return audits.stale_assets(tables.tracked_assets(spark, data_dir), observations, as_of)
 
 
 def silver_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
