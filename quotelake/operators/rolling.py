@@ -1,6 +1,7 @@
-"""Skew-safe trailing mean over a fixed number of rows per key.
+"""Skew-safe windows that look back a bounded number of rows per key.
 
-``AVG(v) OVER (PARTITION BY key ORDER BY t ROWS BETWEEN n PRECEDING AND
+Used for the 25-row moving average, the previous observation of an asset
+and numbered listings.  ``AVG(v) OVER (PARTITION BY key ORDER BY t ROWS BETWEEN n PRECEDING AND
 CURRENT ROW)`` sends every row of a key to one task.  When one asset holds a
 third of all rows that task holds a third of the data, so the window is built
 differently here:

@@ -46,7 +46,12 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise be parsed by one task.  Only then are the rows dealt out
     round-robin before parsing.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    spark = df.sparkSession
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
