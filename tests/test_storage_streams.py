@@ -215,3 +215,22 @@ def test_payloads_to_gold_equals_gold_over_flattened_payloads(spark, sf001, scra
     want = gold_ops.gold(silver_ops.silver(live, ingest.backfill_extract(spark, sf001)), "2026-01-01 00:00:00")
     got = layers.payloads_to_gold(spark, sf001, table="test_gold_e2e", out=f"{scratch}/out")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_history_split_writes_a_large_asset_from_many_tasks(spark, scratch):
+    import pyarrow.parquet as pq
+    t = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([("big", t + dt.timedelta(minutes=i), float(i), None) for i in range(2000)]
+                                 + [("small", t, 1.0, None)], HISTORY_QUOTES_SCHEMA)
+    bronze.write_history(rows, f"{scratch}/hist", split_large_assets=True)
+    folder = f"{scratch}/hist/coin_id=big"
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert len(files) > 1
+    spans = []
+    for f in files:
+        ts = pq.read_table(os.path.join(folder, f)).column("timestamp").to_pylist()
+        assert ts == sorted(ts)
+        spans.append((ts[0], ts[-1]))
+    spans.sort()
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert bronze.read_history(spark, f"{scratch}/hist").count() == 2001
