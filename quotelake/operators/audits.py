@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.time import (EPOCH_SQL, as_naive_utc, hours_between, ingest_hour_ts,
@@ -226,3 +226,17 @@ def listing_coverage(tracked: DataFrame, silver: DataFrame) -> DataFrame:
             .select("coin_id", "active", "added_at", "first_observed_at", "last_observed_at",
                     F.coalesce("n_obs", F.lit(0).cast("long")).alias("n_obs"),
                     F.coalesce("n_before_listing", F.lit(0).cast("long")).alias("n_before_listing")))
+
+
+def daily_returns(candles: DataFrame) -> DataFrame:
+    """Day-over-day percent change of each asset's daily close.
+
+    Runs on daily candles, one row per asset and day, so the per-asset
+    window holds a few hundred rows a year whatever the quote volume.
+    ``return_pct`` is NULL on an asset's first day or when the previous
+    close is 0 or NULL; days without quotes are skipped, not filled.
+    """
+    prev = F.lag("close").over(Window.partitionBy("coin_id").orderBy("day"))
+    return candles.select(
+        "coin_id", "day", "close", prev.alias("prev_close"),
+        (F.try_divide(F.col("close") - prev, prev) * F.lit(100.0)).alias("return_pct"))

@@ -26,7 +26,7 @@ JOBS = {
                   "default_zero_quotes", "late_quotes", "hourly_coverage_gaps", "stale_assets",
                   "silver_source_mix", "source_overlap_conflicts", "near_duplicate_instants",
                   "approx_distinct_assets_daily", "approx_top_quoted_assets", "approx_deviation_quantiles",
-                  "daily_ohlc", "listing_coverage", "cap_consistency")),
+                  "daily_ohlc", "daily_returns", "listing_coverage", "cap_consistency")),
         (merges, ("silver_upsert",)),
         (_ingest_stream, ("snapshot_ingest_stream", "history_ingest_stream")),
         (_monitors, ("live_latest_stream", "payload_status_stream")),

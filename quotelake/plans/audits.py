@@ -112,3 +112,8 @@ def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def cap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instants where the live and history market caps disagree by more than 1%."""
     return audits.cap_consistency(tables.live_quotes(spark, data_dir), tables.history_quotes(spark, data_dir))
+
+
+def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of each asset's daily close in local time."""
+    return audits.daily_returns(audits.daily_ohlc(silver_rows(spark, data_dir)))
