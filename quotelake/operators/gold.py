@@ -93,23 +93,17 @@ def gold(silver: DataFrame, as_of, days: int = 7) -> DataFrame:
     return keep_recent(metrics(lookback_slice(shifted, since)), as_of, days)
 
 
-def silver_since(live: DataFrame, history: DataFrame, since_utc: dt.datetime, lookback_days: int = 7,
-                 preceding: int = FRAME_ROWS - 1) -> DataFrame:
+def rows_for_averages(recent: DataFrame, older, since_utc: dt.datetime,
+                      preceding: int = FRAME_ROWS - 1) -> DataFrame:
     """Silver rows enough to average every row at or after ``since_utc`` exactly.
 
-    Phase one reads bronze rows from ``lookback_days`` before ``since_utc``
-    onward; the filter is on the raw columns, so it reaches the Parquet scans
-    as a pushed filter.  An asset with fewer than ``preceding`` silver rows
-    in that lookback still needs older rows for its first averages: phase two
-    reads older rows for those assets only (their ids, at most one per asset,
-    are collected and pushed down as an ``IN`` filter) and is skipped when
-    there are none.  Silver's dedup stays exact because all copies of a key
-    share its instant.
+    ``recent`` holds every silver row from some start before ``since_utc``
+    onward.  An asset with fewer than ``preceding`` of those rows before
+    ``since_utc`` still needs older rows for its first averages;
+    ``older(ids)`` returns the silver rows before that start for those asset
+    ids only.  The ids (at most one per asset) are collected, and ``older``
+    is not called at all when every asset is dense enough.
     """
-    start_utc = since_utc - dt.timedelta(days=lookback_days)
-    start_epoch = int((start_utc - dt.datetime(1970, 1, 1)).total_seconds())
-    recent = _silver(live.where(F.col("timestamp") >= F.lit(start_epoch)),
-                     history.where(F.col("timestamp") >= ts_literal(start_utc)))
     lookback_counts = (recent.where(F.col("observed_at") < ts_literal(since_utc))
                        .groupBy("coin_id").agg(F.count(F.lit(1)).alias("_n")))
     needing = (recent.where(F.col("observed_at") >= ts_literal(since_utc)).select("coin_id").distinct()
@@ -119,18 +113,45 @@ def silver_since(live: DataFrame, history: DataFrame, since_utc: dt.datetime, lo
     short = [r["coin_id"] for r in needing.collect()]
     if not short:
         return recent
-    present = [c for c in short if c is not None]
+    return recent.unionByName(older(short))
+
+
+def of_assets(df: DataFrame, ids: list) -> DataFrame:
+    """Rows of ``df`` whose ``coin_id`` is in ``ids`` (NULL included if listed)."""
+    present = [c for c in ids if c is not None]
+    cond = F.col("coin_id").isin(present) if present else F.lit(False)
+    if len(present) < len(ids):
+        cond = cond | F.col("coin_id").isNull()
+    return df.where(cond)
+
+
+def silver_since(live: DataFrame, history: DataFrame, since_utc: dt.datetime, lookback_days: int = 7,
+                 preceding: int = FRAME_ROWS - 1) -> DataFrame:
+    """Silver rows from bronze, enough to average every row at or after ``since_utc``.
+
+    Phase one reads bronze rows from ``lookback_days`` before ``since_utc``
+    onward; the filter is on the raw columns, so it reaches the Parquet scans
+    as a pushed filter.  Phase two reads older rows only for assets too
+    sparse to fill their first averages (:func:`rows_for_averages`), by an
+    ``IN`` filter on their ids.  Silver's dedup stays exact because all
+    copies of a key share its instant.
+    """
+    start_utc = since_utc - dt.timedelta(days=lookback_days)
+    start_epoch = int((start_utc - dt.datetime(1970, 1, 1)).total_seconds())
+    recent = _silver(live.where(F.col("timestamp") >= F.lit(start_epoch)),
+                     history.where(F.col("timestamp") >= ts_literal(start_utc)))
+
+    def older(ids: list) -> DataFrame:
+        old_live = live.where((F.col("timestamp") < F.lit(start_epoch)) | F.col("timestamp").isNull())
+        old_hist = history.where((F.col("timestamp") < ts_literal(start_utc)) | F.col("timestamp").isNull())
+        return _silver(of_assets(old_live, ids), of_assets(old_hist, ids))
+
+    return rows_for_averages(recent, older, since_utc, preceding)
 
-    def of_short(df: DataFrame) -> DataFrame:
-        cond = F.col("coin_id").isin(present) if present else F.lit(False)
-        if len(present) < len(short):
-            cond = cond | F.col("coin_id").isNull()
-        return df.where(cond)
 
-    old_live = of_short(live.where((F.col("timestamp") < F.lit(start_epoch)) | F.col("timestamp").isNull()))
-    old_hist = of_short(history.where((F.col("timestamp") < ts_literal(start_utc))
-                                      | F.col("timestamp").isNull()))
-    return recent.unionByName(_silver(old_live, old_hist))
+def since_utc(as_of, days: int = 7) -> dt.datetime:
+    """The first silver (UTC) instant whose shifted time is inside gold's window."""
+    return cutoff(as_of, days) - dt.timedelta(hours=1)
 
 
 def gold_from_bronze(live: DataFrame, history: DataFrame, as_of, days: int = 7,
@@ -140,8 +161,8 @@ def gold_from_bronze(live: DataFrame, history: DataFrame, as_of, days: int = 7,
     Reads old bronze rows only for assets too sparse to fill their first
     averages from the recent ones (:func:`silver_since`).
     """
-    since_utc = cutoff(as_of, days) - dt.timedelta(hours=1)
-    return gold(silver_since(live, history, since_utc, lookback_days, preceding), as_of, days)
+    start = since_utc(as_of, days)
+    return gold(silver_since(live, history, start, lookback_days, preceding), as_of, days)
 
 
 def _silver(live: DataFrame, history: DataFrame) -> DataFrame:

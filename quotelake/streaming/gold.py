@@ -11,12 +11,17 @@ checkpoint that replays a batch neither loses nor doubles a quote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quotelake.functions.time import ts_literal
 
 from quotelake.operators import gold as gold_ops
 from quotelake.operators import silver as silver_ops
 from quotelake.plans.common import AS_OF
-from quotelake.plans.merges import SILVER_STORE, merge_silver, read_silver
+from quotelake.plans.merges import MONTH, SILVER_STORE, merge_silver
 from quotelake.session import new_work_dir
 from quotelake.sources import keyed_store, tables
 from quotelake.sources.schemas import GOLD, LIVE_QUOTES, SILVER
@@ -24,15 +29,29 @@ from quotelake.streaming.ingest import file_stream
 
 
 def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str, as_of,
-                 assets: DataFrame | None = None) -> None:
-    """Recompute and store gold for ``assets`` (all assets when None)."""
-    if assets is None:
-        silver = read_silver(spark, silver_path)
-    else:
-        stored = keyed_store.prune_to(keyed_store.read_store(spark, silver_path, SILVER_STORE),
-                                      assets, ["coin_id"])
-        silver = (stored.join(assets, stored["coin_id"].eqNullSafe(assets["coin_id"]), "left_semi")
-                  .select(*SILVER.fieldNames()))
+                 assets: DataFrame | None = None, lookback_days: int = 7) -> None:
+    """Recompute and store gold for ``assets`` (all assets when None).
+
+    Stored silver is partitioned by asset and month, so only the months from
+    a lookback before gold's window onward are read for the touched assets;
+    older months are read only for assets too sparse to fill their first
+    averages from those (:func:`gold_ops.rows_for_averages`).
+    """
+    store = keyed_store.read_store(spark, silver_path, SILVER_STORE)
+    if assets is not None:
+        store = keyed_store.prune_to(store, assets, ["coin_id"])
+        store = store.join(assets, store["coin_id"].eqNullSafe(assets["coin_id"]), "left_semi")
+    since = gold_ops.since_utc(as_of)
+    start = since - dt.timedelta(days=lookback_days)
+    first_month = start.strftime("%Y-%m")
+    recent = (store.where((F.col(MONTH) >= F.lit(first_month)) & (F.col("observed_at") >= ts_literal(start)))
+              .select(*SILVER.fieldNames()))
+
+    def older(ids: list) -> DataFrame:
+        old = store.where((F.col(MONTH) <= F.lit(first_month)) & (F.col("observed_at") < ts_literal(start)))
+        return gold_ops.of_assets(old, ids).select(*SILVER.fieldNames())
+
+    silver = gold_ops.rows_for_averages(recent, older, since)
     fresh = gold_ops.gold(silver, as_of).checkpoint()
     (fresh.repartition("coin_id").sortWithinPartitions("coin_id", "observed_at")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

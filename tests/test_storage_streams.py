@@ -234,3 +234,21 @@ def test_history_split_writes_a_large_asset_from_many_tasks(spark, scratch):
     spans.sort()
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
     assert bronze.read_history(spark, f"{scratch}/hist").count() == 2001
+
+
+def test_gold_stream_reads_old_months_for_sparse_assets(spark, scratch):
+    as_of = dt.datetime(2026, 1, 1)
+    epoch = dt.datetime(1970, 1, 1)
+    # "sparse" has one history point a month, so its recent averages need old months.
+    hist = spark.createDataFrame([("sparse", as_of - dt.timedelta(days=30 * k + 2), float(k), None)
+                                  for k in range(30)], HISTORY_QUOTES_SCHEMA)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    live = spark.createDataFrame(
+        [("sparse", 50.0, 0.0, 0.0, int((as_of - dt.timedelta(hours=5) - epoch).total_seconds()), 2025, 12, 31, 19)],
+        LIVE_SCHEMA)
+    land(live, landing, "b1")
+    got = gold_stream.incremental_gold(spark, hist, landing, f"{scratch}/out", as_of)
+    want = gold_ops.gold(silver_ops.silver(live, hist), as_of)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.count() == 2
