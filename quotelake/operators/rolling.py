@@ -23,6 +23,11 @@ differently here:
 The result equals the plain window function (NULL values are skipped by
 ``avg``; short frames at the start of a key average what they have), with two
 shuffles, one checkpoint write, and no task holding more than a block of one key.
+
+Blocks cost more than the plain window when every key fits in a task, so
+:func:`over_recent_rows` first counts rows per key (a map-side combined
+aggregation) and blocks only the keys above a row bound; the rest use the
+plain per-key window.
 """
 
 from __future__ import annotations
@@ -76,17 +81,37 @@ def with_global_ordinal(df: DataFrame, order_cols, partitions: int | None = None
             .drop(_PID, _MID, "_rl_start"))
 
 
-def over_recent_rows(df: DataFrame, key: str, order: str, preceding: int, columns,
-                     block_rows: int = 4096, partitions: int | None = None) -> DataFrame:
-    """Add window columns that look at most ``preceding`` rows back per ``key``.
+# A key with more rows than this is windowed in blocks; smaller keys use the
+# plain per-key window, which one task handles comfortably.
+MAX_PLAIN_ROWS = 1_000_000
+# At most this many hot keys are listed by name; beyond it every row is blocked.
+MAX_HOT_KEYS = 1_000
 
-    ``columns`` maps output names to functions of a window spec (partitioned
-    by key and block, ordered by position), e.g. ``lambda w: F.lag("t").over(w)``.
-    The expressions must not look further back than ``preceding`` rows or
-    forward at all; the blocks make that exact without one task per key.
+
+def _hot_keys(df: DataFrame, key: str, max_plain_rows: int):
+    """Keys with more than ``max_plain_rows`` rows, or None when there are too many to list.
+
+    The per-key count combines map-side; at most ``MAX_HOT_KEYS + 1`` keys are
+    collected.
     """
-    if block_rows <= preceding:
-        raise ValueError("block_rows must exceed preceding")
+    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rl_n"))
+           .where(F.col("_rl_n") > F.lit(max_plain_rows)).select(key)
+           .limit(MAX_HOT_KEYS + 1).collect())
+    if len(hot) > MAX_HOT_KEYS:
+        return None
+    return [r[0] for r in hot]
+
+
+def _key_in(key: str, values: list) -> F.Column:
+    present = [v for v in values if v is not None]
+    cond = F.col(key).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(key).isNull()
+    return cond
+
+
+def _blocked(df: DataFrame, key: str, order: str, preceding: int, columns, block_rows: int,
+             partitions: int | None) -> DataFrame:
     ordered = with_global_ordinal(df, [key, order], partitions)
     block = F.floor(F.col(_G) / F.lit(block_rows)).cast("long")
     own = ordered.withColumn(_BLK, block).withColumn(_LOOKBACK, F.lit(False))
@@ -101,12 +126,49 @@ def over_recent_rows(df: DataFrame, key: str, order: str, preceding: int, column
     return out.where(~F.col(_LOOKBACK)).drop(_G, _BLK, _LOOKBACK)
 
 
+def _plain(df: DataFrame, key: str, order: str, columns) -> DataFrame:
+    window = Window.partitionBy(key).orderBy(order)
+    out = df
+    for name, make in columns.items():
+        out = out.withColumn(name, make(window))
+    return out
+
+
+def over_recent_rows(df: DataFrame, key: str, order: str, preceding: int, columns,
+                     block_rows: int = 4096, partitions: int | None = None,
+                     max_plain_rows: int | None = MAX_PLAIN_ROWS) -> DataFrame:
+    """Add window columns that look at most ``preceding`` rows back per ``key``.
+
+    ``columns`` maps output names to functions of a window spec ordered within
+    the key, e.g. ``lambda w: F.lag("t").over(w)``.  The expressions must not
+    look further back than ``preceding`` rows or forward at all.
+
+    Keys with at most ``max_plain_rows`` rows use the plain per-key window;
+    hotter keys are split into blocks (module docstring), so no task holds
+    more than a block of one key.  ``max_plain_rows=None`` blocks every key.
+    """
+    if block_rows <= preceding:
+        raise ValueError("block_rows must exceed preceding")
+    if max_plain_rows is None:
+        return _blocked(df, key, order, preceding, columns, block_rows, partitions)
+    hot = _hot_keys(df, key, max_plain_rows)
+    if hot is None:
+        return _blocked(df, key, order, preceding, columns, block_rows, partitions)
+    if not hot:
+        return _plain(df, key, order, columns)
+    is_hot = _key_in(key, hot)
+    return _plain(df.where(~is_hot | is_hot.isNull()), key, order, columns).unionByName(
+        _blocked(df.where(is_hot), key, order, preceding, columns, block_rows, partitions))
+
+
 def trailing_mean(df: DataFrame, key: str, order: str, value: str, out: str,
                   preceding: int = 24, block_rows: int = 4096,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None,
+                  max_plain_rows: int | None = MAX_PLAIN_ROWS) -> DataFrame:
     """Add ``out`` = mean of non-NULL ``value`` over the current row and the
     ``preceding`` rows before it with the same ``key``, in ``order`` order."""
     def mean(w):
         return F.avg(value).over(w.rowsBetween(-preceding, Window.currentRow))
 
-    return over_recent_rows(df, key, order, preceding, {out: mean}, block_rows, partitions)
+    return over_recent_rows(df, key, order, preceding, {out: mean}, block_rows, partitions,
+                            max_plain_rows)

@@ -151,7 +151,7 @@ def test_trailing_mean_splits_a_hot_key_exactly(spark):
     rows.append(("b", None, None, dt.datetime(2024, 1, 1, 5, 30), "live"))
     df = silver_rows(spark, rows)
     fast = trailing_mean(df, "coin_id", "observed_at", "price", "avg", preceding=24,
-                         block_rows=50, partitions=13)
+                         block_rows=50, partitions=13, max_plain_rows=100)
     plain = df.withColumn("avg", F.avg("price").over(
         Window.partitionBy("coin_id").orderBy("observed_at").rowsBetween(-24, 0)))
     got = {(r.coin_id, r.observed_at): r.avg for r in fast.collect()}
