@@ -46,15 +46,25 @@ def ingest_partition_summary(live: DataFrame) -> DataFrame:
 
 
 def live_key_ties(live: DataFrame) -> DataFrame:
-    """Live keys returned by more than one request and how their values differ."""
-    return (live.groupBy("coin_id", "timestamp")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct("price").alias("n_prices"),
-                 F.count_distinct("market_cap").alias("n_caps"),
-                 F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price"),
-                 F.count_distinct("year", "month", "day", "hour").alias("n_ingest_hours"))
+    """Live keys returned by more than one request and how their values differ.
+
+    Keys seen more than once are found first with a map-side count; only
+    their rows reach the distinct counts, which Spark evaluates by copying
+    each row once per distinct column.
+    """
+    key = ["coin_id", "timestamp"]
+    tied = (live.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_rows") > 1))
+    rows = live.join(tied.select(*key), [live[k].eqNullSafe(tied[k]) for k in key], "left_semi")
+    stats = (rows.groupBy(*key)
+             .agg(F.count_distinct("price").alias("n_prices"),
+                  F.count_distinct("market_cap").alias("n_caps"),
+                  F.min("price").alias("min_price"),
+                  F.max("price").alias("max_price"),
+                  F.count_distinct("year", "month", "day", "hour").alias("n_ingest_hours")))
+    joined = tied.join(stats, [tied[k].eqNullSafe(stats[k]) for k in key])
+    return joined.select(tied["coin_id"], tied["timestamp"], "n_rows", "n_prices", "n_caps",
+                         "min_price", "max_price", "n_ingest_hours")
 
 
 def default_zero_quotes(live: DataFrame) -> DataFrame:
