@@ -51,17 +51,17 @@ def preview(df: DataFrame, order_cols, n: int = 15) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, distinct rows and exact copies of one table.
+    """Rows, distinct rows and exact copies of one table, in one pass.
 
-    ``distinct`` compares NULL with NULL and NaN with NaN as equal.  It is a
-    hash aggregation with a map-side combine, so heavily repeated rows
-    collapse before the shuffle.
+    Grouping by every column treats NULL as equal to NULL and NaN as equal to
+    NaN; the group count is the distinct-row count and the summed group
+    sizes the row count.  Copies combine map-side before the shuffle.
     """
-    n_rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    n_distinct = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
-    return (n_rows.crossJoin(n_distinct)
-            .select(F.lit(table_name).alias("table_name"), "n_rows", "n_distinct",
-                    (F.col("n_rows") - F.col("n_distinct")).alias("n_duplicates")))
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = groups.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("n_rows"),
+                        F.count(F.lit(1)).alias("n_distinct"))
+    return totals.select(F.lit(table_name).alias("table_name"), "n_rows", "n_distinct",
+                         (F.col("n_rows") - F.col("n_distinct")).alias("n_duplicates"))
 
 
 def union_all(frames) -> DataFrame:
