@@ -13,9 +13,10 @@ the same millisecond (NULL if none); caps at instants without a price give no
 row.  One row is kept per asset and instant: the lowest ``chunk_no`` wins,
 then the lowest ``payload_id``, then the earlier array position.
 
-Both steps are aggregations over exploded pairs: caps are reduced to one per
-``(payload_id, ts_ms)`` before the lookup join, and the winner per
-``(coin_id, ts_ms)`` is a ``min`` over a struct, combined map-side.
+Both steps are aggregations over the pairs of one parse: each payload is
+reduced to its first price pair and last cap pair per millisecond (no join),
+then the winner per ``(coin_id, ts_ms)`` is a ``min`` over a struct; both
+combine map-side.
 """
 
 from __future__ import annotations
@@ -71,30 +72,53 @@ def status_report(classified: DataFrame) -> DataFrame:
                              "n_prices", "n_caps")
 
 
-def _pairs(ok: DataFrame, series: str) -> DataFrame:
-    exploded = ok.select("payload_id", "coin_id", "chunk_no",
-                         F.posexplode(F.col(f"_parsed.{series}")).alias("pos", "pair"))
+def _pairs(ok: DataFrame, series_names=(PRICES, MARKET_CAPS)) -> DataFrame:
+    """One row per pair of the named arrays, all exploded from a single parse."""
+    arrays = F.array(*[F.struct(F.lit(name).alias("series"), F.col(f"_parsed.{name}").alias("pairs"))
+                       for name in series_names])
+    per_series = ok.select("payload_id", "coin_id", "chunk_no", F.explode(arrays).alias("s"))
+    exploded = per_series.select("payload_id", "coin_id", "chunk_no", F.col("s.series").alias("series"),
+                                 F.posexplode(F.col("s.pairs")).alias("pos", "pair"))
     ts_ms = F.get(F.col("pair"), 0).try_cast("long")
     return exploded.select(
-        "payload_id", "coin_id", "chunk_no", F.lit(series).alias("series"),
+        "payload_id", "coin_id", "chunk_no", "series",
         F.col("pos").cast("int").alias("pos"),
         ts_ms.alias("ts_ms"),
         epoch_millis_to_ts(ts_ms).alias("timestamp"),
         F.get(F.col("pair"), 1).alias("value"))
 
 
+def _ok(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("status") == F.lit(OK))
+
+
 def history_points(classified: DataFrame) -> DataFrame:
     """One row per price and per market-cap pair of every ``ok`` payload."""
-    ok = classified.where(F.col("status") == F.lit(OK))
-    return _pairs(ok, PRICES).unionByName(_pairs(ok, MARKET_CAPS))
+    return _pairs(_ok(classified))
 
 
 def price_points(classified: DataFrame) -> DataFrame:
-    return _pairs(classified.where(F.col("status") == F.lit(OK)), PRICES)
+    return _pairs(_ok(classified), (PRICES,))
 
 
 def cap_points(classified: DataFrame) -> DataFrame:
-    return _pairs(classified.where(F.col("status") == F.lit(OK)), MARKET_CAPS)
+    return _pairs(_ok(classified), (MARKET_CAPS,))
+
+
+def per_instant(classified: DataFrame) -> DataFrame:
+    """Per payload and millisecond: its first price pair, its last cap pair, how many caps.
+
+    One aggregation over both series of one parse replaces a join of prices
+    to caps; pairs combine map-side.
+    """
+    pairs = history_points(classified)
+    is_price = F.col("series") == F.lit(PRICES)
+    is_cap = F.col("series") == F.lit(MARKET_CAPS)
+    return (pairs.groupBy("payload_id", "coin_id", "chunk_no", "ts_ms")
+            .agg(F.min(F.when(is_price, F.struct("pos", "value"))).alias("first_price"),
+                 F.max(F.when(is_cap, F.struct("pos", "value"))).alias("last_cap"),
+                 F.count_if(is_cap).alias("n_caps"),
+                 F.first("timestamp").alias("timestamp")))
 
 
 def caps_per_instant(caps: DataFrame) -> DataFrame:
@@ -122,8 +146,18 @@ def dedup_history(candidates: DataFrame) -> DataFrame:
 
 
 def backfill_rows(classified: DataFrame, keep_provenance: bool = False) -> DataFrame:
-    """Bronze history rows from classified range payloads."""
-    rows = dedup_history(attach_caps(price_points(classified), cap_points(classified)))
+    """Bronze history rows from classified range payloads.
+
+    Within one payload only the first price pair at an instant can win, so
+    each payload is reduced to one candidate per instant, carrying the cap of
+    its last cap pair there, before the winner across payloads is chosen.
+    """
+    candidates = (per_instant(classified).where(F.col("first_price").isNotNull())
+                  .select("coin_id", "payload_id", "chunk_no", "ts_ms", "timestamp",
+                          F.col("first_price.pos").alias("pos"),
+                          F.col("first_price.value").alias("value"),
+                          F.col("last_cap.value").alias("market_cap")))
+    rows = dedup_history(candidates)
     if keep_provenance:
         return rows
     return rows.select("coin_id", "timestamp", "price_usd", "market_cap")
@@ -131,17 +165,12 @@ def backfill_rows(classified: DataFrame, keep_provenance: bool = False) -> DataF
 
 def cap_orphans(classified: DataFrame) -> DataFrame:
     """Cap instants the lookup drops (no price) or overrides (more than one cap)."""
-    caps = cap_points(classified)
-    per_instant = (caps.groupBy("payload_id", "coin_id", "ts_ms")
-                   .agg(F.count(F.lit(1)).alias("n_caps"),
-                        F.max(F.struct("pos", "value"))["value"].alias("kept_cap")))
-    priced = price_points(classified).select("payload_id", "ts_ms").distinct() \
-        .withColumn("_has_price", F.lit(True))
-    flagged = per_instant.join(priced, ["payload_id", "ts_ms"], "left")
-    kind = (F.when(F.col("_has_price").isNull(), F.lit("no_price"))
+    inst = per_instant(classified).where(F.col("n_caps") > 0)
+    kind = (F.when(F.col("first_price").isNull(), F.lit("no_price"))
             .when(F.col("n_caps") > 1, F.lit("repeated")))
-    return (flagged.withColumn("kind", kind).where(F.col("kind").isNotNull())
-            .select("payload_id", "coin_id", "ts_ms", "kind", "n_caps", "kept_cap"))
+    return (inst.withColumn("kind", kind).where(F.col("kind").isNotNull())
+            .select("payload_id", "coin_id", "ts_ms", "kind", "n_caps",
+                    F.col("last_cap.value").alias("kept_cap")))
 
 
 def chunk_overlap(classified: DataFrame) -> DataFrame:
