@@ -63,11 +63,20 @@ def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
 
 
 def incremental_gold(spark: SparkSession, history: DataFrame, landing: str, out: str, as_of=AS_OF,
-                     glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Seed silver with ``history``, then keep gold current from landed live files."""
+                     glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                     reseed: bool = False) -> DataFrame:
+    """Seed silver with ``history``, then keep gold current from landed live files.
+
+    The seed (merging all of ``history`` and building gold for every asset)
+    runs when the stored silver is still empty, or when ``reseed`` asks for
+    it after history changed; a restart otherwise just continues the stream
+    from its checkpoint.
+    """
     silver_path, gold_path = f"{out}/silver", f"{out}/gold"
-    merge_silver(spark, silver_path, silver_ops.standardize_history(history))
-    rebuild_gold(spark, silver_path, gold_path, as_of)
+    seeded = keyed_store.read_store(spark, silver_path, SILVER_STORE).limit(1).count() > 0
+    if reseed or not seeded:
+        merge_silver(spark, silver_path, silver_ops.standardize_history(history))
+        rebuild_gold(spark, silver_path, gold_path, as_of)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
