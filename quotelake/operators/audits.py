@@ -88,7 +88,8 @@ def late_quotes(live: DataFrame, max_lag_seconds: int = 7200) -> DataFrame:
                  F.max(F.when(late, lag)).alias("max_lag_seconds")))
 
 
-def coverage_gaps(silver: DataFrame, since: dt.datetime | str, max_gap_hours: float = 2.0) -> DataFrame:
+def coverage_gaps(silver: DataFrame, since: dt.datetime | str, max_gap_hours: float = 2.0,
+                  hot_keys=None) -> DataFrame:
     """Consecutive observations of an asset more than ``max_gap_hours`` apart.
 
     The previous observation comes from the skew-safe one-row lookback, so a
@@ -96,7 +97,8 @@ def coverage_gaps(silver: DataFrame, since: dt.datetime | str, max_gap_hours: fl
     """
     rows = silver.where(F.col("observed_at") >= ts_literal(since)).select("coin_id", "observed_at")
     with_prev = over_recent_rows(rows, "coin_id", "observed_at", 1,
-                                 {"gap_start": lambda w: F.lag("observed_at").over(w)})
+                                 {"gap_start": lambda w: F.lag("observed_at").over(w)},
+                                 hot_keys=hot_keys)
     hours = hours_between("gap_start", "observed_at")
     return (with_prev.where(F.col("gap_start").isNotNull() & (hours > F.lit(max_gap_hours)))
             .select("coin_id", "gap_start", F.col("observed_at").alias("gap_end"),

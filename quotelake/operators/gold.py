@@ -40,10 +40,10 @@ def pct_deviation(price, avg) -> F.Column:
     return F.try_divide(price - avg, avg) * F.lit(100.0)
 
 
-def with_moving_avg(df: DataFrame, preceding: int = FRAME_ROWS - 1) -> DataFrame:
+def with_moving_avg(df: DataFrame, preceding: int = FRAME_ROWS - 1, hot_keys=None) -> DataFrame:
     """Add ``moving_avg_24h`` over the current row and ``preceding`` earlier rows per asset."""
     return trailing_mean(df, key="coin_id", order="observed_at", value="price",
-                         out="moving_avg_24h", preceding=preceding)
+                         out="moving_avg_24h", preceding=preceding, hot_keys=hot_keys)
 
 
 def with_pct_deviation(df: DataFrame) -> DataFrame:
@@ -76,14 +76,18 @@ def lookback_slice(shifted: DataFrame, since: dt.datetime, preceding: int = FRAM
     return recent.unionByName(before)
 
 
-def metrics(shifted: DataFrame, preceding: int = FRAME_ROWS - 1) -> DataFrame:
+def metrics(shifted: DataFrame, preceding: int = FRAME_ROWS - 1, hot_keys=None) -> DataFrame:
     """Moving average and deviation for every row of an already shifted frame."""
-    return with_pct_deviation(with_moving_avg(shifted, preceding)).select(*GOLD_COLUMNS)
+    return with_pct_deviation(with_moving_avg(shifted, preceding, hot_keys)).select(*GOLD_COLUMNS)
 
 
-def full_history_metrics(silver: DataFrame) -> DataFrame:
-    """Gold's metrics for every silver row of all time, with no time cut."""
-    return metrics(shift_time(silver))
+def full_history_metrics(silver: DataFrame, hot_keys=None) -> DataFrame:
+    """Gold's metrics for every silver row of all time, with no time cut.
+
+    ``hot_keys`` (see :func:`quotelake.operators.rolling.over_recent_rows`)
+    spares counting rows per asset over silver itself.
+    """
+    return metrics(shift_time(silver), hot_keys=hot_keys)
 
 
 def gold(silver: DataFrame, as_of, days: int = 7) -> DataFrame:

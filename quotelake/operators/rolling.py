@@ -88,17 +88,22 @@ MAX_PLAIN_ROWS = 1_000_000
 MAX_HOT_KEYS = 1_000
 
 
-def _hot_keys(df: DataFrame, key: str, max_plain_rows: int):
-    """Keys with more than ``max_plain_rows`` rows, or None when there are too many to list.
+# Passed as ``hot_keys`` to block every key.
+ALL_KEYS = "all"
+
+
+def heavy_keys(df: DataFrame, key: str, max_plain_rows: int = MAX_PLAIN_ROWS):
+    """Keys of ``df`` with more than ``max_plain_rows`` rows, or ``ALL_KEYS`` when too many to list.
 
     The per-key count combines map-side; at most ``MAX_HOT_KEYS + 1`` keys are
-    collected.
+    collected.  Counting a table upstream of a dedup (bronze for silver)
+    gives an upper bound of each key's rows, which is enough to decide.
     """
     hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rl_n"))
            .where(F.col("_rl_n") > F.lit(max_plain_rows)).select(key)
            .limit(MAX_HOT_KEYS + 1).collect())
     if len(hot) > MAX_HOT_KEYS:
-        return None
+        return ALL_KEYS
     return [r[0] for r in hot]
 
 
@@ -136,7 +141,7 @@ def _plain(df: DataFrame, key: str, order: str, columns) -> DataFrame:
 
 def over_recent_rows(df: DataFrame, key: str, order: str, preceding: int, columns,
                      block_rows: int = 4096, partitions: int | None = None,
-                     max_plain_rows: int | None = MAX_PLAIN_ROWS) -> DataFrame:
+                     max_plain_rows: int | None = MAX_PLAIN_ROWS, hot_keys=None) -> DataFrame:
     """Add window columns that look at most ``preceding`` rows back per ``key``.
 
     ``columns`` maps output names to functions of a window spec ordered within
@@ -146,13 +151,15 @@ def over_recent_rows(df: DataFrame, key: str, order: str, preceding: int, column
     Keys with at most ``max_plain_rows`` rows use the plain per-key window;
     hotter keys are split into blocks (module docstring), so no task holds
     more than a block of one key.  ``max_plain_rows=None`` blocks every key.
+    ``hot_keys`` (a list, or ``ALL_KEYS``) skips the count when the caller
+    already knows the hot keys, e.g. from :func:`heavy_keys` over bronze.
     """
     if block_rows <= preceding:
         raise ValueError("block_rows must exceed preceding")
     if max_plain_rows is None:
         return _blocked(df, key, order, preceding, columns, block_rows, partitions)
-    hot = _hot_keys(df, key, max_plain_rows)
-    if hot is None:
+    hot = heavy_keys(df, key, max_plain_rows) if hot_keys is None else hot_keys
+    if hot == ALL_KEYS:
         return _blocked(df, key, order, preceding, columns, block_rows, partitions)
     if not hot:
         return _plain(df, key, order, columns)
@@ -164,11 +171,11 @@ def over_recent_rows(df: DataFrame, key: str, order: str, preceding: int, column
 def trailing_mean(df: DataFrame, key: str, order: str, value: str, out: str,
                   preceding: int = 24, block_rows: int = 4096,
                   partitions: int | None = None,
-                  max_plain_rows: int | None = MAX_PLAIN_ROWS) -> DataFrame:
+                  max_plain_rows: int | None = MAX_PLAIN_ROWS, hot_keys=None) -> DataFrame:
     """Add ``out`` = mean of non-NULL ``value`` over the current row and the
     ``preceding`` rows before it with the same ``key``, in ``order`` order."""
     def mean(w):
         return F.avg(value).over(w.rowsBetween(-preceding, Window.currentRow))
 
     return over_recent_rows(df, key, order, preceding, {out: mean}, block_rows, partitions,
-                            max_plain_rows)
+                            max_plain_rows, hot_keys)

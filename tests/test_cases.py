@@ -272,3 +272,18 @@ def test_gold_from_bronze_reads_old_rows_only_for_sparse_assets(spark):
     full = gold.gold(silver.silver(live_df, hist_df), as_of)
     assert sorted(fast.collect()) == sorted(full.collect())
     assert {r.coin_id for r in fast.collect()} == {"dense", "sparse"}
+
+
+def test_trailing_mean_with_known_hot_keys(spark):
+    from quotelake.operators.rolling import ALL_KEYS
+    rows = [("hot", float(i % 13), None, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), "live")
+            for i in range(400)]
+    rows += [("cold", float(i), None, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), "live") for i in range(30)]
+    df = silver_rows(spark, rows)
+    plain = {(r.coin_id, r.observed_at): r.avg for r in df.withColumn("avg", F.avg("price").over(
+        Window.partitionBy("coin_id").orderBy("observed_at").rowsBetween(-24, 0))).collect()}
+    for hot in (["hot"], ALL_KEYS, []):
+        got = {(r.coin_id, r.observed_at): r.avg for r in trailing_mean(
+            df, "coin_id", "observed_at", "price", "avg", block_rows=60, partitions=5, hot_keys=hot).collect()}
+        assert got.keys() == plain.keys()
+        assert all(got[k] == pytest.approx(v) for k, v in plain.items())
