@@ -20,7 +20,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import spread_join
 
 ROLL_BYTES = 256 << 20
 READ_BYTES = 1 << 20
@@ -95,7 +94,7 @@ def _revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Pages whose payload a page with a larger id has too: ``page_id, payload, refers_to``."""
     facts = pages.where(F.octet_length("html") >= least_bytes).select("page_id", "payload")
     last = facts.groupBy("payload").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return (spread_join(facts, last, "payload", "inner").where("page_id < refers_to OR (page_id IS NULL AND refers_to IS NOT NULL)")
+    return (facts.join(last, "payload").where("page_id < refers_to OR (page_id IS NULL AND refers_to IS NOT NULL)")
             .select("page_id", "payload", "refers_to").distinct())
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import map_slices, spread_join, stored
+from quotelake.llm.tables import map_slices, stored
 
 WHITE = b"\t\n\x0b\x0c\r "
 LEAST, MEAN_BITS, MOST = 1_024, 12, 65_536    # chunk sizes in bytes; a cut falls on one place in 2**MEAN_BITS
@@ -64,8 +64,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     smallest ``doc_id``, null last.  Rows that repeat both text and ``doc_id``
     can't be told apart and are all marked kept; :func:`without_copies` leaves one.
 
-    Copies combine before the shuffle, and the join back to the documents
-    splits hot groups.
+    Copies combine before the shuffle, and adaptive execution splits hot groups
+    in the join back to the documents.
     """
     recipes = stored(map_slices(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), _recipes,
                                 "doc_id long, n_points long, recipe array<binary>, text_sha256 string"), "recipes")
@@ -74,7 +74,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
               .agg(F.count("*").alias("group_size"), best.alias("best"))
               .select("text_sha256", "group_size", "best.keep_id"))
     rows = recipes.select("doc_id", "text_sha256", F.size("recipe").alias("n_chunks"))
-    return (spread_join(rows, groups, "text_sha256")
+    return (rows.join(groups, "text_sha256", "left")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256", "n_chunks"))
 

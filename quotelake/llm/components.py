@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import spread_join, stored
+from quotelake.llm.tables import stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest node around it."""
     both = links.union(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
     least = both.groupBy("node").agg(F.min("low").alias("least"))
-    return (spread_join(both, least, "node", "inner")
+    return (both.join(least, "node")
             .where("low > node")
             .select(F.col("low").alias("node"), F.least("least", "node").alias("low"))
             .distinct())
@@ -21,7 +21,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
     least = links.groupBy("node").agg(F.min("low").alias("least"))
-    moved = (spread_join(links, least, "node", "inner")
+    moved = (links.join(least, "node")
              .where("low > least").select(F.col("low").alias("node"), F.col("least").alias("low")))
     return moved.union(least.select("node", F.col("least").alias("low"))).distinct()
 

@@ -1,4 +1,4 @@
-"""Shared table steps: intermediate tables on shared storage, and joins that survive hot keys."""
+"""Shared table steps: intermediate tables on shared storage, and work on slices of text."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.session import new_work_dir
@@ -24,20 +23,6 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                spread: int = 16) -> DataFrame:
-    """Join ``rows`` to ``lookup``, which has one row per ``key``, splitting hot keys.
-
-    Every lookup row is copied ``spread`` times and each row of the other side
-    meets one of the copies, so a key that holds a third of all rows reaches
-    ``spread`` tasks instead of one.
-    """
-    part = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns if c != key]), F.lit(spread))
-    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                             F.lit(spread - 1).cast("long"))))
-    return rows.withColumn("_part", part).join(copies, [key, "_part"], how).drop("_part")
-
-
 def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
                text: str = "text", slice_bytes: int = 4_000_000) -> DataFrame:
     """Apply ``work`` to slices of rows that hold about ``slice_bytes`` of text each.

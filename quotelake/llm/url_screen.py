@@ -10,18 +10,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import spread_join
+from quotelake.llm.bloom import bloom_filter, may_contain
 
-FILTER_WORDS = 1 << 20  # 64-bit words of the largest filter: 8 MB
-BLOCK_WORDS = 8         # a key sets its bits within one block, one cache line
-PROBES = 8              # bits of a key
-KEY_BITS = 16           # bits of the filter per listed entry, as far as FILTER_WORDS allows
 TRACKING = re.compile(r"(?:utm_[^=&]*|ref|fbclid|gclid)(?:=[^&]*)?$")
 
 
@@ -55,37 +49,6 @@ def address_keys(url: str | None, labels: int, depth: int) -> list[str]:
     return ["=" + canonical(url), *(domain + path for domain in domains if domain for path in paths)]
 
 
-def _places(key: str, blocks: int) -> tuple[int, list[int]]:
-    """The block of a key, and its bits there."""
-    digest = xxhash.xxh3_128_intdigest(key)
-    return (digest & 0xFFFFFFFF) % blocks, [(digest >> (32 + 9 * probe)) & 511 for probe in range(PROBES)]
-
-
-def bloom_filter(entries: DataFrame, blocks: int) -> np.ndarray:
-    """The filter of all ``key`` values; its words are combined by Spark, and the driver gets each once."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, masks = [], []
-            for key in batch.column(0).to_pylist():
-                block, bits = _places(key, blocks)
-                words += [block * BLOCK_WORDS + bit // 64 for bit in bits]
-                masks += [1 << bit % 64 for bit in bits]
-            yield pa.record_batch([pa.array(words, pa.int64()), pa.array(np.array(masks, np.uint64).view(np.int64))],
-                                  ["word", "mask"])
-
-    rows = (entries.select("key").mapInArrow(work, "word long, mask long")
-            .groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow())
-    words = np.zeros(blocks * BLOCK_WORDS, dtype=np.int64)
-    words[rows["word"].to_numpy()] = rows["mask"].to_numpy()
-    return words.view(np.uint64)
-
-
-def may_be_listed(key: str, words: np.ndarray) -> bool:
-    """False only for keys that aren't in the filter."""
-    block, bits = _places(key, len(words) // BLOCK_WORDS)
-    return all(int(words[block * BLOCK_WORDS + bit // 64]) >> bit % 64 & 1 for bit in bits)
-
-
 def _entries(listed: DataFrame, rules: dict[str, str]) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,14 +80,13 @@ def screen_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str]) -> D
     labels = max((rule.partition("/")[0].count(".") + 1 for rule in rules), default=0)
     depth = max((rule.count("/") for rule in rules), default=0)
     entries = _entries(listed, rules)
-    blocks = min(max(entries.count() * KEY_BITS // (64 * BLOCK_WORDS), 1), FILTER_WORDS // BLOCK_WORDS)
-    words = bloom_filter(entries, blocks)
+    words = bloom_filter(entries)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             urls = batch.column(1).to_pylist()
             found = [split_url(url) for url in urls]
-            hits = [[key for key in address_keys(url, labels, depth) if may_be_listed(key, words)] if host else []
+            hits = [[key for key in address_keys(url, labels, depth) if may_contain(words, key)] if host else []
                     for url, (host, _) in zip(urls, found)]
             yield pa.record_batch([batch.column(0), pa.array([host for host, _ in found], pa.string()),
                                    pa.array([path for _, path in found], pa.string()), pa.array(hits, pa.list_(pa.string()))],
@@ -134,9 +96,9 @@ def screen_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str]) -> D
             .mapInArrow(look, "page_id long, host string, path string, hits array<string>"))
     possible = seen.where(F.size("hits") > 0).select("hits").distinct().withColumn("key", F.explode("hits"))
     longest = F.max(F.struct(F.coalesce(F.length("rule"), F.lit(0)), "rule", "verdict"))
-    decided = (spread_join(possible, entries, "key", "inner").groupBy("hits")
+    decided = (possible.join(entries, "key").groupBy("hits")
                .agg(longest.alias("best"), F.bool_or(F.col("rule").isNull()).alias("listed"))
                .select("hits", "best.rule", "best.verdict", "listed"))
-    return (spread_join(seen, decided, "hits")
+    return (seen.join(decided, "hits", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"),
                     F.coalesce("listed", F.lit(False)).alias("listed")))
