@@ -37,10 +37,11 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text",
                                                                              F.xxhash64("text").alias("mark"))
-    lowest = Window.partitionBy("lang").orderBy("mark")
-    chosen = (labelled.select("lang", "mark").distinct()
-              .withColumn("nth", F.row_number().over(lowest)).where(F.col("nth") <= SAMPLES))
-    rows = (labelled.join(F.broadcast(chosen), ["lang", "mark"])
+    chosen = labelled.select("lang", "mark", F.pmod("mark", F.lit(64)).alias("part")).distinct()
+    for parts in (["lang", "part"], ["lang"]):  # a common language is first narrowed down in 64 places
+        lowest = Window.partitionBy(*parts).orderBy("mark")
+        chosen = chosen.withColumn("nth", F.row_number().over(lowest)).where(F.col("nth") <= SAMPLES).drop("nth")
+    rows = (labelled.join(F.broadcast(chosen.drop("part")), ["lang", "mark"])
             .groupBy("lang", "mark").agg(F.first(F.substring("text", 1, SAMPLE_CHARS)).alias("text")).collect())
     texts: dict[str, list[str]] = {}
     for row in sorted(rows):
