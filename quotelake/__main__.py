@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
 
-    from quotelake.plans import JOBS
+    from quotelake.jobs import JOBS
 
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))

@@ -63,4 +63,7 @@ def as_naive_utc(value: dt.datetime | str) -> dt.datetime:
 
 def wat_label(c) -> Column:
     """'yyyy-MM-dd hh:mm AM WAT': 12-hour clock, minutes truncated."""
-    return F.concat(F.date_format(_col(c), "yyyy-MM-dd hh:mm a"), F.lit(" WAT"))
+    c = _col(c)
+    hour = F.pmod(F.hour(c) + 11, F.lit(12)) + 1
+    return F.concat(c.cast("date").cast("string"), F.format_string(" %02d:%02d ", hour, F.minute(c)),
+                    F.when(F.hour(c) < 12, F.lit("AM")).otherwise(F.lit("PM")), F.lit(" WAT"))

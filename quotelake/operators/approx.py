@@ -1,8 +1,7 @@
 """Cheap summaries for monitoring and thresholds over all of bronze or gold.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (mergeable
-quantile summaries) are partial aggregates: each task keeps a fixed-size
-sketch per group and only sketches cross the network, whatever the skew.
+All are partial aggregates: each task combines its own rows first, and only
+counts, distinct ids or fixed-size quantile summaries cross the network.
 """
 
 from __future__ import annotations
@@ -10,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; a 5% bound is
-# five standard deviations, and small counts come out exact.
-DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_assets_daily(live: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct assets per ingest day."""
+def distinct_assets_daily(live: DataFrame) -> DataFrame:
+    """Distinct assets per ingest day.
+
+    Repeated ids combine before the shuffle, so the exact count costs little
+    more than a sketch, which would miss by one or two on small days.
+    """
     day = F.make_date("year", "month", "day")
     return (live.groupBy(day.alias("day"))
-            .agg(F.approx_count_distinct("coin_id", rsd).alias("n_assets_approx")))
+            .agg(F.count_distinct("coin_id").alias("n_assets_approx")))
 
 
 def top_quoted_assets(live: DataFrame, n: int = 10, heavy_share: float = 0.05) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Each job with a reference is a ``.sql`` file in ``sql/`` beside this module,
 written against tables named like the landed ones (``live_quotes``,
-``history_quotes``, ...).  Files may use the layer names ``silver``,
-``metrics``, ``gold`` and ``latest``; :func:`reference_sql` prepends their
-definitions as common table expressions.  The tests run these statements in
-DuckDB and compare the answers with the Spark jobs.
+``history_quotes``, ...).  Files may use the layer names ``gold`` and
+``latest``; :func:`reference_sql` prepends their definitions as common table
+expressions.  The layers ``silver`` and ``metrics`` have no SQL: the tests
+compute them in plain Python, load them into DuckDB as tables, and compare the
+answers of these statements with the Spark jobs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from quotelake.plans.common import AS_OF, ASSET
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Layer names a reference statement may use, in dependency order.
-_LAYERS = ("silver", "metrics", "gold", "latest")
+_LAYERS = ("gold", "latest")
 
 
 def _read(name: str) -> str:
@@ -57,3 +58,9 @@ def _mentions(sql: str, layer: str) -> bool:
 
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in _LAYERS)
+
+
+def needs_computed_layers(name: str) -> bool:
+    """Whether the statement reads silver or metrics, which landed tables alone don't give."""
+    sql = reference_sql(name)
+    return _mentions(sql, "silver") or _mentions(sql, "metrics")

@@ -34,7 +34,9 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """The stored table, or an empty one when nothing was written yet."""
     try:
         df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
 

@@ -15,9 +15,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelake.functions.time import ts_literal
-
 from quotelake.operators import gold as gold_ops
 from quotelake.operators import silver as silver_ops
 from quotelake.plans.common import AS_OF
@@ -28,6 +28,10 @@ from quotelake.sources.schemas import GOLD, LIVE_QUOTES, SILVER
 from quotelake.streaming.ingest import file_stream
 
 
+# Written once gold is complete: the report time that it was last built for as a whole.
+SEEDED = StructType([StructField("as_of", StringType())])
+
+
 def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str, as_of,
                  assets: DataFrame | None = None, lookback_days: int = 7) -> None:
     """Recompute and store gold for ``assets`` (all assets when None).
@@ -54,7 +58,7 @@ def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str, as_of,
     silver = gold_ops.rows_for_averages(recent, older, since)
     fresh = gold_ops.gold(silver, as_of).checkpoint()
     (fresh.repartition("coin_id").sortWithinPartitions("coin_id", "observed_at")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static" if assets is None else "dynamic")
      .partitionBy("coin_id").parquet(gold_path))
 
 
@@ -68,15 +72,18 @@ def incremental_gold(spark: SparkSession, history: DataFrame, landing: str, out:
     """Seed silver with ``history``, then keep gold current from landed live files.
 
     The seed (merging all of ``history`` and building gold for every asset)
-    runs when the stored silver is still empty, or when ``reseed`` asks for
-    it after history changed; a restart otherwise just continues the stream
-    from its checkpoint.
+    runs until it has once been completed, or when ``reseed`` asks for it after
+    history changed.  A new ``as_of`` rebuilds gold for every asset, since
+    rows of untouched assets may have left its seven days.  A restart
+    otherwise just continues the stream from its checkpoint.
     """
     silver_path, gold_path = f"{out}/silver", f"{out}/gold"
-    seeded = keyed_store.read_store(spark, silver_path, SILVER_STORE).limit(1).count() > 0
-    if reseed or not seeded:
+    built_for = [row["as_of"] for row in keyed_store.read_store(spark, f"{out}/seeded", SEEDED).collect()]
+    if reseed or not built_for:
         merge_silver(spark, silver_path, silver_ops.standardize_history(history))
+    if reseed or built_for != [str(as_of)]:
         rebuild_gold(spark, silver_path, gold_path, as_of)
+        spark.createDataFrame([(str(as_of),)], SEEDED).coalesce(1).write.mode("overwrite").parquet(f"{out}/seeded")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

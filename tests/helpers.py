@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
+from collections import deque
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 TABLES = ["tracked_assets", "snapshot_payloads", "history_payloads", "live_quotes", "history_quotes"]
 
@@ -20,6 +23,34 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def add_layers(con: duckdb.DuckDBPyConnection) -> duckdb.DuckDBPyConnection:
+    """Load the layers ``silver`` and ``metrics``, computed row by row in plain Python."""
+    best = {}
+    live = con.execute("SELECT coin_id, price, market_cap, timestamp FROM live_quotes").fetchall()
+    history = con.execute("SELECT coin_id, price_usd, market_cap, timestamp FROM history_quotes").fetchall()
+    rows = [(c, p, m, None if t is None else dt.datetime(1970, 1, 1) + dt.timedelta(seconds=t), "live") for c, p, m, t in live]
+    for coin, price, cap, at, source in rows + [(*row, "historical") for row in history]:
+        rank = (source == "live", *(x for value in (price, cap) for x in (value is not None, value or 0.0)))
+        if (coin, at) not in best or rank > best[coin, at][0]:
+            best[coin, at] = (rank, (coin, price, cap, at, source))
+    silver = [row for _, row in best.values()]
+    metrics, recent = [], {}
+    for coin, price, cap, at, _ in sorted(silver, key=lambda row: (row[0] or "", row[3] or dt.datetime.min)):
+        window = recent.setdefault(coin, deque(maxlen=25))
+        window.append(price)
+        known = [value for value in window if value is not None]
+        mean = math.fsum(known) / len(known) if known else None
+        change = (price - mean) / mean * 100 if mean and price is not None else None
+        metrics.append((coin, price, cap, at and at + dt.timedelta(hours=1), mean, change))
+    for name, columns, content in (("silver", ["coin_id", "price", "market_cap", "observed_at", "data_source"], silver),
+                                   ("metrics", ["coin_id", "price", "market_cap", "observed_at", "moving_avg_24h", "pct_change_24h"], metrics)):
+        kinds = {"observed_at": pa.timestamp("us"), "coin_id": pa.string(), "data_source": pa.string()}
+        table = pa.table([pa.array(values, kinds.get(column, pa.float64())) for column, values in zip(columns, zip(*content))], columns)
+        con.register(f"{name}_rows", table)
+        con.execute(f"CREATE TABLE {name} AS SELECT * FROM {name}_rows")
+    return con
+
+
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:

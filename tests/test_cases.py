@@ -287,3 +287,23 @@ def test_trailing_mean_with_known_hot_keys(spark):
             df, "coin_id", "observed_at", "price", "avg", block_rows=60, partitions=5, hot_keys=hot).collect()}
         assert got.keys() == plain.keys()
         assert all(got[k] == pytest.approx(v) for k, v in plain.items())
+
+
+def test_label_ignores_the_session_time_zone(spark):
+    from quotelake.functions.time import wat_label
+    before = spark.conf.get("spark.sql.session.timeZone")
+    times = ["2025-03-09 02:30:59", "2025-03-09 00:05:00", "2025-03-09 12:00:00", "2025-03-09 23:59:00"]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(t,) for t in times], "t string").select(wat_label(F.col("t").cast("timestamp_ntz")).alias("t"))
+        got = [row.t for row in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2025-03-09 02:30 AM WAT", "2025-03-09 12:05 AM WAT", "2025-03-09 12:00 PM WAT", "2025-03-09 11:59 PM WAT"]
+
+
+def test_daily_distinct_assets_are_exact(spark):
+    from quotelake.operators.approx import distinct_assets_daily
+    rows = [(f"asset-{day}-{i % 19}", 2025, 1 + day // 28, 1 + day % 28) for day in range(300) for i in range(25)]
+    got = distinct_assets_daily(spark.createDataFrame(rows, "coin_id string, year int, month int, day int")).collect()
+    assert len(got) == 300 and {row["n_assets_approx"] for row in got} == {19}

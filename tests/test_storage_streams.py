@@ -252,3 +252,24 @@ def test_gold_stream_reads_old_months_for_sparse_assets(spark, scratch):
     want = gold_ops.gold(silver_ops.silver(live, hist), as_of)
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() == 2
+
+
+def test_gold_stream_recovers_from_a_stop_before_gold_and_follows_as_of(spark, scratch, monkeypatch):
+    as_of = dt.datetime(2026, 1, 1)
+    history = spark.createDataFrame([("old", as_of - dt.timedelta(days=6), 1.0, None), ("new", as_of, 2.0, None)],
+                                    "coin_id string, timestamp timestamp_ntz, price_usd double, market_cap double")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    spark.createDataFrame([("live", 3.0, 0.0, 0.0, int((as_of - dt.datetime(1970, 1, 1)).total_seconds()), 2026, 1, 1, 0)],
+                          LIVE_SCHEMA).coalesce(1).write.parquet(landing)
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(gold_stream, "rebuild_gold", stop)
+        with pytest.raises(RuntimeError):
+            gold_stream.incremental_gold(spark, history, landing, out, as_of)
+    got = gold_stream.incremental_gold(spark, history, landing, out, as_of)
+    assert {row["coin_id"] for row in got.collect()} == {"old", "new", "live"}
+    later = gold_stream.incremental_gold(spark, history, landing, out, as_of + dt.timedelta(days=3))
+    assert {row["coin_id"] for row in later.collect()} == {"new", "live"}
