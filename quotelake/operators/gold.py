@@ -8,15 +8,15 @@ shifted by one hour to UTC+1 before averaging.  The seven-day cut is applied
 after averaging, so older rows still feed the first averages of the window.
 
 Averages only need the rows inside the window plus the 24 rows before it per
-asset, so :func:`gold` computes them on that slice; the average itself is the
-skew-safe :func:`quotelake.operators.rolling.trailing_mean`.
+asset, so :func:`gold_from_bronze` reads little more than those; the average
+itself is the skew-safe :func:`quotelake.operators.rolling.trailing_mean`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.time import as_naive_utc, ts_literal
@@ -24,6 +24,8 @@ from quotelake.operators import silver as silver_ops
 from quotelake.operators.rolling import trailing_mean
 
 FRAME_ROWS = 25
+# Assets are told apart by so many hash values when older rows are looked up.
+ASSET_GROUPS = 65_536
 GOLD_COLUMNS = ["coin_id", "price", "market_cap", "observed_at", "moving_avg_24h", "pct_change_24h"]
 
 
@@ -40,10 +42,10 @@ def pct_deviation(price, avg) -> F.Column:
     return F.try_divide(price - avg, avg) * F.lit(100.0)
 
 
-def with_moving_avg(df: DataFrame, preceding: int = FRAME_ROWS - 1, hot_keys=None) -> DataFrame:
+def with_moving_avg(df: DataFrame, preceding: int = FRAME_ROWS - 1) -> DataFrame:
     """Add ``moving_avg_24h`` over the current row and ``preceding`` earlier rows per asset."""
     return trailing_mean(df, key="coin_id", order="observed_at", value="price",
-                         out="moving_avg_24h", preceding=preceding, hot_keys=hot_keys)
+                         out="moving_avg_24h", preceding=preceding)
 
 
 def with_pct_deviation(df: DataFrame) -> DataFrame:
@@ -59,98 +61,75 @@ def keep_recent(df: DataFrame, as_of, days: int = 7) -> DataFrame:
     return df.where(F.col("observed_at") >= ts_literal(cutoff(as_of, days)))
 
 
-def lookback_slice(shifted: DataFrame, since: dt.datetime, preceding: int = FRAME_ROWS - 1) -> DataFrame:
-    """Rows at or after ``since`` plus the ``preceding`` rows before it per asset.
+def metrics(shifted: DataFrame, preceding: int = FRAME_ROWS - 1) -> DataFrame:
+    """Moving average and deviation for every row of an already shifted frame."""
+    return with_pct_deviation(with_moving_avg(shifted, preceding)).select(*GOLD_COLUMNS)
 
-    The top-``preceding`` selection is a ranked window with a row limit, which
-    Spark runs as a group limit on both sides of the shuffle, so at most
-    ``preceding`` rows per asset and map task cross the network.
-    """
-    since_lit = ts_literal(since)
-    recent = shifted.where(F.col("observed_at") >= since_lit)
-    rank = F.row_number().over(Window.partitionBy("coin_id").orderBy(F.col("observed_at").desc()))
-    before = (shifted.where((F.col("observed_at") < since_lit) | F.col("observed_at").isNull())
-              .withColumn("_rank", rank)
-              .where(F.col("_rank") <= preceding)
-              .drop("_rank"))
-    return recent.unionByName(before)
 
+def full_history_metrics(silver: DataFrame) -> DataFrame:
+    """Gold's metrics for every silver row of all time, with no time cut."""
+    return metrics(shift_time(silver))
+
+
+def gold(silver: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Gold rows for ``as_of``: shift, average over all history, deviation, cut."""
+    return keep_recent(metrics(shift_time(rows_for_averages(silver, since_utc(as_of, days)))), as_of, days)
 
-def metrics(shifted: DataFrame, preceding: int = FRAME_ROWS - 1, hot_keys=None) -> DataFrame:
-    """Moving average and deviation for every row of an already shifted frame."""
-    return with_pct_deviation(with_moving_avg(shifted, preceding, hot_keys)).select(*GOLD_COLUMNS)
 
+def _asset_group() -> F.Column:
+    return F.pmod(F.xxhash64("coin_id"), F.lit(ASSET_GROUPS))
 
-def full_history_metrics(silver: DataFrame, hot_keys=None) -> DataFrame:
-    """Gold's metrics for every silver row of all time, with no time cut.
 
-    ``hot_keys`` (see :func:`quotelake.operators.rolling.over_recent_rows`)
-    spares counting rows per asset over silver itself.
+def sparse_groups(recent: DataFrame, since_utc: dt.datetime, preceding: int = FRAME_ROWS - 1) -> DataFrame:
+    """Groups of assets whose first averages may need rows older than ``recent``.
+
+    ``recent`` holds ``coin_id`` and ``observed_at`` of every observation from
+    some start before ``since_utc`` onward, repeated ones included.  An asset
+    seen in ``preceding`` different hours before ``since_utc`` has rows enough.
+    Hours combine before the shuffle, and there are at most ``ASSET_GROUPS``
+    groups, so the result may be broadcast whatever the number of assets.
     """
-    return metrics(shift_time(silver), hot_keys=hot_keys)
+    early_hour = F.when(F.col("observed_at") < ts_literal(since_utc), F.date_trunc("hour", "observed_at"))
+    return (recent.groupBy("coin_id")
+            .agg(F.count_distinct(early_hour).alias("_hours"), F.max("observed_at").alias("_last"))
+            .where((F.col("_hours") < preceding) & (F.col("_last") >= ts_literal(since_utc)))
+            .select(_asset_group().alias("_group")).distinct())
 
 
-def gold(silver: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """Gold rows for ``as_of``: shift, average over all history, deviation, cut."""
-    since = cutoff(as_of, days)
-    shifted = shift_time(silver)
-    return keep_recent(metrics(lookback_slice(shifted, since)), as_of, days)
+def of_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose asset is in one of ``groups``; none are read when it is empty."""
+    return df.join(F.broadcast(groups), _asset_group() == F.col("_group"), "left_semi")
 
 
-def rows_for_averages(recent: DataFrame, older, since_utc: dt.datetime,
+def rows_for_averages(silver: DataFrame, since_utc: dt.datetime, lookback_days: int = 7,
                       preceding: int = FRAME_ROWS - 1) -> DataFrame:
-    """Silver rows enough to average every row at or after ``since_utc`` exactly.
-
-    ``recent`` holds every silver row from some start before ``since_utc``
-    onward.  An asset with fewer than ``preceding`` of those rows before
-    ``since_utc`` still needs older rows for its first averages;
-    ``older(ids)`` returns the silver rows before that start for those asset
-    ids only.  The ids (at most one per asset) are collected, and ``older``
-    is not called at all when every asset is dense enough.
-    """
-    lookback_counts = (recent.where(F.col("observed_at") < ts_literal(since_utc))
-                       .groupBy("coin_id").agg(F.count(F.lit(1)).alias("_n")))
-    needing = (recent.where(F.col("observed_at") >= ts_literal(since_utc)).select("coin_id").distinct()
-               .join(lookback_counts, "coin_id", "left")
-               .where(F.coalesce(F.col("_n"), F.lit(0)) < preceding)
-               .select("coin_id"))
-    short = [r["coin_id"] for r in needing.collect()]
-    if not short:
-        return recent
-    return recent.unionByName(older(short))
-
-
-def of_assets(df: DataFrame, ids: list) -> DataFrame:
-    """Rows of ``df`` whose ``coin_id`` is in ``ids`` (NULL included if listed)."""
-    present = [c for c in ids if c is not None]
-    cond = F.col("coin_id").isin(present) if present else F.lit(False)
-    if len(present) < len(ids):
-        cond = cond | F.col("coin_id").isNull()
-    return df.where(cond)
+    """Silver rows enough to average every row at or after ``since_utc`` exactly."""
+    start = ts_literal(since_utc - dt.timedelta(days=lookback_days))
+    recent = silver.where(F.col("observed_at") >= start)
+    older = silver.where((F.col("observed_at") < start) | F.col("observed_at").isNull())
+    return recent.unionByName(of_groups(older, sparse_groups(recent, since_utc, preceding)))
 
 
 def silver_since(live: DataFrame, history: DataFrame, since_utc: dt.datetime, lookback_days: int = 7,
                  preceding: int = FRAME_ROWS - 1) -> DataFrame:
     """Silver rows from bronze, enough to average every row at or after ``since_utc``.
 
-    Phase one reads bronze rows from ``lookback_days`` before ``since_utc``
-    onward; the filter is on the raw columns, so it reaches the Parquet scans
-    as a pushed filter.  Phase two reads older rows only for assets too
-    sparse to fill their first averages (:func:`rows_for_averages`), by an
-    ``IN`` filter on their ids.  Silver's dedup stays exact because all
-    copies of a key share its instant.
+    Bronze rows from ``lookback_days`` before ``since_utc`` onward are always
+    read, by a filter that reaches the Parquet scans.  Older rows join them
+    only for assets too sparse to fill their first averages
+    (:func:`sparse_groups`).  Silver's dedup stays exact because all copies of
+    a key share its instant.
     """
     start_utc = since_utc - dt.timedelta(days=lookback_days)
     start_epoch = int((start_utc - dt.datetime(1970, 1, 1)).total_seconds())
-    recent = _silver(live.where(F.col("timestamp") >= F.lit(start_epoch)),
-                     history.where(F.col("timestamp") >= ts_literal(start_utc)))
-
-    def older(ids: list) -> DataFrame:
-        old_live = live.where((F.col("timestamp") < F.lit(start_epoch)) | F.col("timestamp").isNull())
-        old_hist = history.where((F.col("timestamp") < ts_literal(start_utc)) | F.col("timestamp").isNull())
-        return _silver(of_assets(old_live, ids), of_assets(old_hist, ids))
-
-    return rows_for_averages(recent, older, since_utc, preceding)
+    new_live = live.where(F.col("timestamp") >= F.lit(start_epoch))
+    new_history = history.where(F.col("timestamp") >= ts_literal(start_utc))
+    old_live = live.where((F.col("timestamp") < F.lit(start_epoch)) | F.col("timestamp").isNull())
+    old_history = history.where((F.col("timestamp") < ts_literal(start_utc)) | F.col("timestamp").isNull())
+    seen = silver_ops.union_sources(silver_ops.standardize_live(new_live), silver_ops.standardize_history(new_history))
+    groups = sparse_groups(seen, since_utc, preceding)
+    return silver_ops.silver(new_live.unionByName(of_groups(old_live, groups)),
+                             new_history.unionByName(of_groups(old_history, groups)))
 
 
 def since_utc(as_of, days: int = 7) -> dt.datetime:
@@ -166,8 +145,6 @@ def gold_from_bronze(live: DataFrame, history: DataFrame, as_of, days: int = 7,
     averages from the recent ones (:func:`silver_since`).
     """
     start = since_utc(as_of, days)
-    return gold(silver_since(live, history, start, lookback_days, preceding), as_of, days)
-
+    silver = silver_since(live, history, start, lookback_days, preceding)
+    return keep_recent(metrics(shift_time(silver)), as_of, days)
 
-def _silver(live: DataFrame, history: DataFrame) -> DataFrame:
-    return silver_ops.silver(live, history)

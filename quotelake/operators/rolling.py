@@ -1,33 +1,15 @@
-"""Skew-safe windows that look back a bounded number of rows per key.
-
-Used for the 25-row moving average, the previous observation of an asset
-and numbered listings.  ``AVG(v) OVER (PARTITION BY key ORDER BY t ROWS BETWEEN n PRECEDING AND
-CURRENT ROW)`` sends every row of a key to one task.  When one asset holds a
-third of all rows that task holds a third of the data, so the window is built
-differently here:
-
-1. Range-partition the rows by ``(key, t)`` and sort inside each partition.
-   Range bounds come from a sample, so a hot key is split across many
-   partitions like any other slice of the sort order.  The sorted, numbered
-   rows are checkpointed once to the shared checkpoint folder.
-2. Give every row its global ordinal ``g`` in that order: the rows of earlier
-   partitions (a per-partition count, at most one row per partition, joined
-   by broadcast) plus the row's position inside its partition.  Rows of one
-   key are contiguous in ``g``, so the ``n`` rows before a row of the same
-   key are exactly the rows ``g-n .. g-1`` that share its key.
-3. Cut ``g`` into blocks of ``block_rows``.  The last ``n`` rows of each block
-   are copied into the next block as lookback rows, and the window runs over
-   ``(key, block)`` groups, each at most ``block_rows + n`` rows.  The lookback
-   copies are dropped afterwards.
-
-The result equals the plain window function (NULL values are skipped by
-``avg``; short frames at the start of a key average what they have), with two
-shuffles, one checkpoint write, and no task holding more than a block of one key.
-
-Blocks cost more than the plain window when every key fits in a task, so
-:func:`over_recent_rows` first counts rows per key (a map-side combined
-aggregation) and blocks only the keys above a row bound; the rest use the
-plain per-key window.
+"""Windows that look back a bounded number of rows per key, and global row numbers.
+
+``AVG(v) OVER (PARTITION BY key ORDER BY t ROWS BETWEEN n PRECEDING AND CURRENT
+ROW)`` sends every row of a key to one task.  When one asset holds a third of
+all rows, that task holds a third of the data.  :func:`over_recent_rows` cuts
+each key into calendar days instead.  The last ``n`` rows of every day are
+found with a row limit that runs before the shuffle; each day then gets the
+``n`` rows before it as extra rows, the window runs over ``(key, day)``, and
+the extra rows are dropped.  The result equals the plain window.
+
+All of it is one lazy plan: nothing is counted or collected to choose it, and
+it is the same at every size.
 """
 
 from __future__ import annotations
@@ -40,7 +22,8 @@ from quotelake.session import ensure_checkpoint_dir
 _PID = "_rl_pid"
 _MID = "_rl_mid"
 _G = "_rl_g"
-_BLK = "_rl_block"
+_PART = "_rl_part"
+_RANK = "_rl_rank"
 _LOOKBACK = "_rl_lookback"
 
 
@@ -81,101 +64,38 @@ def with_global_ordinal(df: DataFrame, order_cols, partitions: int | None = None
             .drop(_PID, _MID, "_rl_start"))
 
 
-# A key with more rows than this is windowed in blocks; smaller keys use the
-# plain per-key window, which one task handles comfortably.
-MAX_PLAIN_ROWS = 1_000_000
-# At most this many hot keys are listed by name; beyond it every row is blocked.
-MAX_HOT_KEYS = 1_000
-
-
-# Passed as ``hot_keys`` to block every key.
-ALL_KEYS = "all"
-
-
-def heavy_keys(df: DataFrame, key: str, max_plain_rows: int = MAX_PLAIN_ROWS):
-    """Keys of ``df`` with more than ``max_plain_rows`` rows, or ``ALL_KEYS`` when too many to list.
-
-    The per-key count combines map-side; at most ``MAX_HOT_KEYS + 1`` keys are
-    collected.  Counting a table upstream of a dedup (bronze for silver)
-    gives an upper bound of each key's rows, which is enough to decide.
-    """
-    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rl_n"))
-           .where(F.col("_rl_n") > F.lit(max_plain_rows)).select(key)
-           .limit(MAX_HOT_KEYS + 1).collect())
-    if len(hot) > MAX_HOT_KEYS:
-        return ALL_KEYS
-    return [r[0] for r in hot]
-
-
-def _key_in(key: str, values: list) -> F.Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(key).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(key).isNull()
-    return cond
-
-
-def _blocked(df: DataFrame, key: str, order: str, preceding: int, columns, block_rows: int,
-             partitions: int | None) -> DataFrame:
-    ordered = with_global_ordinal(df, [key, order], partitions)
-    block = F.floor(F.col(_G) / F.lit(block_rows)).cast("long")
-    own = ordered.withColumn(_BLK, block).withColumn(_LOOKBACK, F.lit(False))
-    carried = (ordered
-               .where(F.pmod(F.col(_G), F.lit(block_rows)) >= F.lit(block_rows - preceding))
-               .withColumn(_BLK, block + F.lit(1))
-               .withColumn(_LOOKBACK, F.lit(True)))
-    window = Window.partitionBy(key, _BLK).orderBy(_G)
-    out = own.unionByName(carried)
-    for name, make in columns.items():
-        out = out.withColumn(name, make(window))
-    return out.where(~F.col(_LOOKBACK)).drop(_G, _BLK, _LOOKBACK)
-
-
-def _plain(df: DataFrame, key: str, order: str, columns) -> DataFrame:
-    window = Window.partitionBy(key).orderBy(order)
-    out = df
-    for name, make in columns.items():
-        out = out.withColumn(name, make(window))
-    return out
-
-
-def over_recent_rows(df: DataFrame, key: str, order: str, preceding: int, columns,
-                     block_rows: int = 4096, partitions: int | None = None,
-                     max_plain_rows: int | None = MAX_PLAIN_ROWS, hot_keys=None) -> DataFrame:
+def over_recent_rows(df: DataFrame, key: str, order: str, preceding: int, columns, part=None) -> DataFrame:
     """Add window columns that look at most ``preceding`` rows back per ``key``.
 
     ``columns`` maps output names to functions of a window spec ordered within
     the key, e.g. ``lambda w: F.lag("t").over(w)``.  The expressions must not
-    look further back than ``preceding`` rows or forward at all.
-
-    Keys with at most ``max_plain_rows`` rows use the plain per-key window;
-    hotter keys are split into blocks (module docstring), so no task holds
-    more than a block of one key.  ``max_plain_rows=None`` blocks every key.
-    ``hot_keys`` (a list, or ``ALL_KEYS``) skips the count when the caller
-    already knows the hot keys, e.g. from :func:`heavy_keys` over bronze.
+    look further back than ``preceding`` rows or forward at all.  ``part``
+    cuts a key's rows into consecutive parts of ``order``; the default is the
+    calendar day.
     """
-    if block_rows <= preceding:
-        raise ValueError("block_rows must exceed preceding")
-    if max_plain_rows is None:
-        return _blocked(df, key, order, preceding, columns, block_rows, partitions)
-    hot = heavy_keys(df, key, max_plain_rows) if hot_keys is None else hot_keys
-    if hot == ALL_KEYS:
-        return _blocked(df, key, order, preceding, columns, block_rows, partitions)
-    if not hot:
-        return _plain(df, key, order, columns)
-    is_hot = _key_in(key, hot)
-    return _plain(df.where(~is_hot | is_hot.isNull()), key, order, columns).unionByName(
-        _blocked(df.where(is_hot), key, order, preceding, columns, block_rows, partitions))
+    own = df.withColumn(_PART, F.to_date(order) if part is None else part)
+    newest = Window.partitionBy(key, _PART).orderBy(F.col(order).desc())
+    ends = (own.withColumn(_RANK, F.row_number().over(newest)).where(F.col(_RANK) <= preceding)
+            .groupBy(key, _PART)
+            .agg(F.sort_array(F.collect_list(F.struct((-F.col(_RANK)).alias("at"), F.struct(*df.columns).alias("row"))))
+                 .alias("_rl_rows")))
+    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(-preceding, -1)
+    before = ends.select(_PART, F.flatten(F.collect_list("_rl_rows").over(earlier)).alias("_rl_rows"))
+    first = F.greatest(F.size("_rl_rows") - preceding + 1, F.lit(1))
+    carried = (before.select(_PART, F.explode(F.slice("_rl_rows", first, preceding)).alias("_rl_one"))
+               .select("_rl_one.row.*", _PART, F.lit(True).alias(_LOOKBACK)))
+    window = Window.partitionBy(key, _PART).orderBy(order)
+    out = own.withColumn(_LOOKBACK, F.lit(False)).unionByName(carried)
+    for name, make in columns.items():
+        out = out.withColumn(name, make(window))
+    return out.where(~F.col(_LOOKBACK)).drop(_PART, _LOOKBACK)
 
 
 def trailing_mean(df: DataFrame, key: str, order: str, value: str, out: str,
-                  preceding: int = 24, block_rows: int = 4096,
-                  partitions: int | None = None,
-                  max_plain_rows: int | None = MAX_PLAIN_ROWS, hot_keys=None) -> DataFrame:
+                  preceding: int = 24, part=None) -> DataFrame:
     """Add ``out`` = mean of non-NULL ``value`` over the current row and the
     ``preceding`` rows before it with the same ``key``, in ``order`` order."""
     def mean(w):
         return F.avg(value).over(w.rowsBetween(-preceding, Window.currentRow))
 
-    return over_recent_rows(df, key, order, preceding, {out: mean}, block_rows, partitions,
-                            max_plain_rows, hot_keys)
+    return over_recent_rows(df, key, order, preceding, {out: mean}, part)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.operators import approx, audits, quality
 from quotelake.operators import gold as gold_ops
 from quotelake.operators import silver as silver_ops
-from quotelake.plans.common import AS_OF, bronze_hot_assets, silver_rows
+from quotelake.plans.common import AS_OF, silver_rows
 from quotelake.sources import tables
 
 # Start of the data span: gaps are only reported from here on.
@@ -51,8 +51,7 @@ def late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_coverage_gaps(spark: SparkSession, data_dir: str, since: str = SPAN_START) -> DataFrame:
     """Stretches over two hours without an observation of an asset."""
-    return audits.coverage_gaps(silver_rows(spark, data_dir), since,
-                                hot_keys=bronze_hot_assets(spark, data_dir))
+    return audits.coverage_gaps(silver_rows(spark, data_dir), since)
 
 
 def stale_assets(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -98,7 +97,7 @@ def approx_top_quoted_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_deviation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deviation percentiles per asset over all history."""
     return approx.deviation_quantiles(gold_ops.full_history_metrics(
-        silver_rows(spark, data_dir), hot_keys=bronze_hot_assets(spark, data_dir)))
+        silver_rows(spark, data_dir)))
 
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import dashboard
 from quotelake.operators import gold as gold_ops
-from quotelake.operators import rolling
 from quotelake.operators import silver as silver_ops
 from quotelake.sources import tables
 
@@ -26,17 +25,6 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                              tables.history_quotes(spark, data_dir))
 
 
-def bronze_hot_assets(spark: SparkSession, data_dir: str):
-    """Assets that may exceed the plain-window row bound, counted on bronze.
-
-    Bronze rows per asset bound silver's from above, and the count reads only
-    the ``coin_id`` column, so whole-history windows need not count silver.
-    """
-    ids = tables.live_quotes(spark, data_dir).select("coin_id").unionByName(
-        tables.history_quotes(spark, data_dir).select("coin_id"))
-    return rolling.heavy_keys(ids, "coin_id")
-
-
 def gold_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Gold for ``as_of`` computed from the bronze tables, without storing it.
 

@@ -16,7 +16,7 @@ from quotelake.operators import gold as gold_ops
 from quotelake.operators import quality
 from quotelake.operators import silver as silver_ops
 from quotelake.plans import ingest
-from quotelake.plans.common import AS_OF, bronze_hot_assets, gold_rows, silver_rows
+from quotelake.plans.common import AS_OF, gold_rows, silver_rows
 from quotelake.session import ensure_checkpoint_dir, new_work_dir
 from quotelake.sources import bronze, store, tables
 
@@ -35,8 +35,7 @@ def gold_build(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str = "go
 
 def full_history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving average and deviation for every silver row of all time."""
-    return gold_ops.full_history_metrics(silver_rows(spark, data_dir),
-                                         hot_keys=bronze_hot_assets(spark, data_dir))
+    return gold_ops.full_history_metrics(silver_rows(spark, data_dir))
 
 
 def not_null_checks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -105,7 +104,7 @@ def replay_latest(silver: DataFrame, as_of_values, days: int = 7) -> DataFrame:
     spark = silver.sparkSession
     shifted = gold_ops.shift_time(silver)
     since = values[0] - dt.timedelta(days=days)
-    metrics = gold_ops.metrics(gold_ops.lookback_slice(shifted, since))
+    metrics = gold_ops.metrics(shifted)
     silver_time = F.col("observed_at") - F.make_dt_interval(F.lit(0), F.lit(1))
     # First as_of that sees the row (silver time strictly before it); NULL
     # when no as_of does.

@@ -142,16 +142,14 @@ def test_cut_comes_after_the_average(spark):
 
 
 def test_trailing_mean_splits_a_hot_key_exactly(spark):
-    # One asset holds most rows; tiny blocks and many partitions force the
-    # block lookback and the range split to do the work.
+    # One asset holds most rows and spans several days, so its averages cross the cuts.
     rows = [("hot", float((i * 37) % 101), None, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), "live")
             for i in range(3000)]
     rows += [(c, float(i), None, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), "live")
              for c in ("a", "b") for i in range(40)]
     rows.append(("b", None, None, dt.datetime(2024, 1, 1, 5, 30), "live"))
     df = silver_rows(spark, rows)
-    fast = trailing_mean(df, "coin_id", "observed_at", "price", "avg", preceding=24,
-                         block_rows=50, partitions=13, max_plain_rows=100)
+    fast = trailing_mean(df, "coin_id", "observed_at", "price", "avg", preceding=24)
     plain = df.withColumn("avg", F.avg("price").over(
         Window.partitionBy("coin_id").orderBy("observed_at").rowsBetween(-24, 0)))
     got = {(r.coin_id, r.observed_at): r.avg for r in fast.collect()}
@@ -274,19 +272,18 @@ def test_gold_from_bronze_reads_old_rows_only_for_sparse_assets(spark):
     assert {r.coin_id for r in fast.collect()} == {"dense", "sparse"}
 
 
-def test_trailing_mean_with_known_hot_keys(spark):
-    from quotelake.operators.rolling import ALL_KEYS
+def test_trailing_mean_with_days_of_one_row(spark):
     rows = [("hot", float(i % 13), None, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), "live")
             for i in range(400)]
-    rows += [("cold", float(i), None, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), "live") for i in range(30)]
+    rows += [("rare", float(i), None, dt.datetime(2024, 1, 1) + dt.timedelta(days=3 * i), "live") for i in range(60)]
+    rows += [(None, float(i), None, dt.datetime(2024, 1, 1) + dt.timedelta(hours=9 * i), "live") for i in range(30)]
     df = silver_rows(spark, rows)
     plain = {(r.coin_id, r.observed_at): r.avg for r in df.withColumn("avg", F.avg("price").over(
         Window.partitionBy("coin_id").orderBy("observed_at").rowsBetween(-24, 0))).collect()}
-    for hot in (["hot"], ALL_KEYS, []):
-        got = {(r.coin_id, r.observed_at): r.avg for r in trailing_mean(
-            df, "coin_id", "observed_at", "price", "avg", block_rows=60, partitions=5, hot_keys=hot).collect()}
-        assert got.keys() == plain.keys()
-        assert all(got[k] == pytest.approx(v) for k, v in plain.items())
+    got = {(r.coin_id, r.observed_at): r.avg
+           for r in trailing_mean(df, "coin_id", "observed_at", "price", "avg").collect()}
+    assert got.keys() == plain.keys()
+    assert all(got[k] == pytest.approx(v) for k, v in plain.items())
 
 
 def test_label_ignores_the_session_time_zone(spark):

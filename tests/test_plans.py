@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from quotelake.operators import gold, silver
-from quotelake.plans import merges
+from quotelake.plans import common, dashboard, merges
 from quotelake.sources import keyed_store, tables
 
 
@@ -30,13 +30,24 @@ def test_asset_filter_reaches_both_scans(spark, sf001):
     assert plan_of(one).count("EqualTo(coin_id,veltrium)") == 2
 
 
-def test_rows_before_the_cut_are_limited_before_the_shuffle(spark, sf001):
-    shifted = gold.shift_time(silver.silver(tables.live_quotes(spark, sf001),
-                                            tables.history_quotes(spark, sf001)))
-    plan = plan_of(gold.lookback_slice(shifted, dt.datetime(2025, 12, 25)))
+def test_rows_carried_into_the_next_day_are_limited_before_the_shuffle(spark, sf001):
+    rows = silver.silver(tables.live_quotes(spark, sf001), tables.history_quotes(spark, sf001))
+    plan = plan_of(gold.full_history_metrics(rows))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_gold_starts_no_job_before_it_is_read(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("plan only", "")
+    try:
+        common.gold_rows(spark, sf001)
+        dashboard.market_dominance(spark, sf001)
+        dashboard.kpi_labels(spark, sf001)
+        assert not tracker.getJobIdsForGroup("plan only")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_keyed_merge_reads_only_touched_folders(spark, sf001, scratch):
     path = os.path.join(scratch, "silver")
     merges.merge_silver(spark, path, silver.standardize_history(tables.history_quotes(spark, sf001)))

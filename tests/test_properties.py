@@ -45,13 +45,11 @@ def test_silver_is_unique_idempotent_and_order_free(spark, obs, rnd):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), prices), min_size=1, max_size=200),
-       st.integers(25, 70), st.integers(1, 9), st.integers(1, 24),
-       st.sampled_from([None, 0, 30, 10_000]))
-def test_trailing_mean_equals_the_plain_window(spark, points, block_rows, partitions, preceding, max_plain):
-    rows = [(c, p, None, T0 + dt.timedelta(minutes=i), "live") for i, (c, p) in enumerate(points)]
+       st.integers(1, 24), st.sampled_from([1, 97, 1440, 5000]))
+def test_trailing_mean_equals_the_plain_window(spark, points, preceding, minutes_apart):
+    rows = [(c, p, None, T0 + dt.timedelta(minutes=i * minutes_apart), "live") for i, (c, p) in enumerate(points)]
     df = spark.createDataFrame(rows, SILVER_SCHEMA)
-    fast = trailing_mean(df, "coin_id", "observed_at", "price", "avg", preceding=preceding,
-                         block_rows=block_rows, partitions=partitions, max_plain_rows=max_plain)
+    fast = trailing_mean(df, "coin_id", "observed_at", "price", "avg", preceding=preceding)
     plain = df.withColumn("avg", F.avg("price").over(
         Window.partitionBy("coin_id").orderBy("observed_at").rowsBetween(-preceding, 0)))
     got = {(r.coin_id, r.observed_at): r.avg for r in fast.collect()}
