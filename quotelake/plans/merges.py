@@ -1,39 +1,27 @@
 """Stored silver kept current by keyed merge, and per-asset history replacement.
 
-Silver is stored partitioned by asset and month of ``observed_at``, so a
-batch of new quotes rewrites only the asset-months it touches; a hot asset's
-batch rewrites one month of it, not its whole history.
+Silver is stored by asset group and month of ``observed_at``, so a batch of new
+quotes rewrites only the months it touches, not an asset's whole history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotelake.operators import silver as silver_ops
 from quotelake.session import new_work_dir
 from quotelake.sources import bronze, keyed_store, tables
 from quotelake.sources.schemas import SILVER
 
-MONTH = "observed_month"
-SILVER_STORE = T.StructType(SILVER.fields + [T.StructField(MONTH, T.StringType())])
-
-
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(MONTH, F.date_format("observed_at", "yyyy-MM"))
-
 
 def merge_silver(spark: SparkSession, path: str, standardized: DataFrame) -> None:
     """Merge standardized rows (either source) into the stored silver table."""
-    keyed_store.merge_into(
-        spark, path, SILVER_STORE, _with_month(standardized), ["coin_id", MONTH],
-        lambda rows: _with_month(silver_ops.dedup_by_priority(rows)),
-        sort_cols=["observed_at"])
+    keyed_store.merge_into(spark, path, SILVER, standardized, keyed_store.asset_month("observed_at"),
+                           silver_ops.dedup_by_priority)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return keyed_store.read_store(spark, path, SILVER_STORE).select(*SILVER.fieldNames())
+    return keyed_store.read_store(spark, path, SILVER)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

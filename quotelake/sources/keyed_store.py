@@ -1,82 +1,99 @@
-"""Partitioned Parquet tables updated by keyed merge.
-
-Without a transactional table format, a merge rewrites only the partitions
-its new rows touch: the stored rows of those partitions are read back,
-unioned with the new rows, reduced to one row per key by the caller's rule,
-checkpointed to the shared folder, and written with dynamic partition
-overwrite.  The checkpoint materializes the result before the old files of
-those partitions are replaced, and keeps a retried write from re-reading a
-half-replaced folder.
-
-Only the touched folders are scanned: the distinct values of each partition
-column in the new rows (a handful per batch: assets times months) are
-collected and applied as a static partition filter, and a semi-join on the
-exact value combinations then drops folders the filter lets through.
-
-Merges are safe to replay: when the rule is a maximum (or minimum) over a
-total order, merging the same rows twice, or batches in another order, gives
-the same table.
+"""Partitioned Parquet tables that are updated by merge and safe to stop at any point.
+
+A table folder holds ``data`` and ``log``.  Every update writes the partitions
+that it changes, whole, into a new folder under ``data``, and then adds one
+small file to ``log`` that names them.  That file appears in one rename, so a
+reader sees all of an update or nothing of it, and an update that stops half
+way leaves the stored rows as they were.  Replaced folders stay for readers
+that still use them; how long to keep them is left to the operator.
+
+Assets are dealt to ``GROUPS`` partitions by hash, with the id kept in the
+files, so any text is a valid id.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.session import ensure_checkpoint_dir
+GROUPS = 16
+PART = "part"
+LOG = "version long, update string, part string, filled boolean"
+
+
+def asset_group() -> Column:
+    """Name of the asset's partition group: ``g0`` to ``g15``."""
+    return F.concat(F.lit("g"), F.pmod(F.xxhash64("coin_id"), F.lit(GROUPS)))
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored table, or an empty one when nothing was written yet."""
+def asset_month(time: str) -> Column:
+    """Partition of an asset group and a month of ``time``, such as ``g3-2025-12``."""
+    return F.concat_ws("-", asset_group(), F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none")))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet files at ``path``, or no rows when nothing was written yet."""
     try:
-        df = spark.read.schema(schema).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
 
 
-def prune_to(stored: DataFrame, touched: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """``stored`` filtered to the partition values that occur in ``touched``.
+def _newest(spark: SparkSession, path: str) -> dict:
+    """Log entry of each partition's last update: one per asset group and month."""
+    last = F.max(F.struct("version", "update", "filled")).alias("last")
+    rows = read_or_empty(spark, f"{path}/log", LOG).groupBy(PART).agg(last).collect()
+    return {row[PART]: row["last"] for row in rows}
 
-    The filter uses partition columns only, so Spark skips other folders
-    before listing their files.
-    """
-    cond = F.lit(True)
-    for c in partition_cols:
-        values = [r[0] for r in touched.select(c).distinct().collect()]
-        present = [v for v in values if v is not None]
-        pred = F.col(c).isin(present) if present else F.lit(False)
-        if len(present) < len(values):
-            pred = pred | F.col(c).isNull()
-        cond = cond & pred
-    return stored.where(cond)
+
+def read_store(spark: SparkSession, path: str, schema: T.StructType,
+               wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
+    """The stored table; only folders of ``wanted`` partitions are opened."""
+    folders = [f"{path}/data/update={entry['update']}/{PART}={part}"
+               for part, entry in sorted(_newest(spark, path).items()) if entry["filled"] and wanted(part)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def replace_parts(spark: SparkSession, path: str, rows: DataFrame, part: Column, replaced: set[str]) -> None:
+    """Store ``rows`` as the whole content of the ``replaced`` partitions."""
+    update = uuid.uuid4().hex
+    folder = f"{path}/data/update={update}"
+    (rows.withColumn(PART, part).hint("rebalance", PART)
+     .write.partitionBy(PART).parquet(folder))
+    filled = {row[PART] for row in read_or_empty(spark, folder, f"{PART} string").distinct().collect()}
+    version = 1 + max((entry["version"] for entry in _newest(spark, path).values()), default=0)
+    entries = [(version, update, name, name in filled) for name in sorted(replaced | filled)]
+    if entries:
+        spark.createDataFrame(entries, LOG).coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
+def touched_parts(rows: DataFrame, part: Column) -> set[str]:
+    """Partitions that ``rows`` belong to: at most one per asset group and month."""
+    return {row[PART] for row in rows.select(part.alias(PART)).distinct().collect()}
 
 
 def merge_into(spark: SparkSession, path: str, schema: T.StructType, new_rows: DataFrame,
-               partition_cols: list[str], resolve: Callable[[DataFrame], DataFrame],
-               sort_cols: list[str] | None = None) -> None:
+               part: Column, resolve: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``new_rows`` into the table at ``path`` with the ``resolve`` rule.
 
-    ``resolve`` maps the union of stored and new rows of the touched
-    partitions to the rows to keep, with all columns of ``schema``.
+    ``resolve`` maps the stored and new rows of the touched partitions to the
+    rows to keep, with all columns of ``schema``.  When the rule is a maximum
+    or minimum over a total order, merging the same rows twice, or batches in
+    another order, gives the same table.
     """
-    ensure_checkpoint_dir(spark)
-    new_rows = new_rows.select(*schema.fieldNames())
-    touched = new_rows.select(*partition_cols).distinct()
-    stored = prune_to(read_store(spark, path, schema), touched, partition_cols)
-    cond = [stored[c].eqNullSafe(touched[c]) for c in partition_cols]
-    current = stored.join(touched, cond, "left_semi")
-    merged = resolve(current.unionByName(new_rows)).select(*schema.fieldNames()).checkpoint()
-    out = merged.repartition(*partition_cols)
-    if sort_cols:
-        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
-    (out.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols)
-     .parquet(path))
+    new_rows = new_rows.select(*schema.fieldNames()).persist()
+    try:
+        touched = touched_parts(new_rows, part)
+        stored = read_store(spark, path, schema, touched.__contains__)
+        replace_parts(spark, path, resolve(stored.unionByName(new_rows)).select(*schema.fieldNames()), part, touched)
+    finally:
+        new_rows.unpersist()

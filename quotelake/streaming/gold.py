@@ -2,26 +2,21 @@
 
 History quotes seed a stored silver table.  Each micro-batch of live quotes
 is merged into stored silver by key (live beats history), and gold is rebuilt
-for the assets the batch touched only, from their whole stored silver: a late
-quote of any age changes every average it falls into, exactly as a full
-rebuild would.  Gold is stored per asset, so the rebuild replaces only those
-assets' folders.  Merges and rebuilds are idempotent, so a restart from the
+for the asset groups that the batch touched only, from their stored silver: a
+late quote of any age changes every average it falls into, exactly as a full
+rebuild would.  Merges and rebuilds are idempotent, so a restart from the
 checkpoint that replays a batch neither loses nor doubles a quote.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quotelake.functions.time import ts_literal
 from quotelake.operators import gold as gold_ops
 from quotelake.operators import silver as silver_ops
 from quotelake.plans.common import AS_OF
-from quotelake.plans.merges import MONTH, SILVER_STORE, merge_silver
+from quotelake.plans.merges import merge_silver
 from quotelake.session import new_work_dir
 from quotelake.sources import keyed_store, tables
 from quotelake.sources.schemas import GOLD, LIVE_QUOTES, SILVER
@@ -33,37 +28,20 @@ SEEDED = StructType([StructField("as_of", StringType())])
 
 
 def rebuild_gold(spark: SparkSession, silver_path: str, gold_path: str, as_of,
-                 assets: DataFrame | None = None, lookback_days: int = 7) -> None:
-    """Recompute and store gold for ``assets`` (all assets when None).
+                 assets: DataFrame | None = None) -> None:
+    """Recompute and store gold for the partition groups of ``assets`` (all when None).
 
-    Stored silver is partitioned by asset and month, so only the months from
-    a lookback before gold's window onward are read for the touched assets;
-    older months are read only for assets too sparse to fill their first
-    averages from those (:func:`gold_ops.rows_for_averages`).
+    A group's gold is replaced whole, so an asset without recent rows leaves it.
     """
-    store = keyed_store.read_store(spark, silver_path, SILVER_STORE)
+    groups = {f"g{number}" for number in range(keyed_store.GROUPS)}
     if assets is not None:
-        store = keyed_store.prune_to(store, assets, ["coin_id"])
-        store = store.join(assets, store["coin_id"].eqNullSafe(assets["coin_id"]), "left_semi")
-    since = gold_ops.since_utc(as_of)
-    start = since - dt.timedelta(days=lookback_days)
-    first_month = start.strftime("%Y-%m")
-    recent = (store.where((F.col(MONTH) >= F.lit(first_month)) & (F.col("observed_at") >= ts_literal(start)))
-              .select(*SILVER.fieldNames()))
-
-    def older(ids: list) -> DataFrame:
-        old = store.where((F.col(MONTH) <= F.lit(first_month)) & (F.col("observed_at") < ts_literal(start)))
-        return gold_ops.of_assets(old, ids).select(*SILVER.fieldNames())
-
-    silver = gold_ops.rows_for_averages(recent, older, since)
-    fresh = gold_ops.gold(silver, as_of).checkpoint()
-    (fresh.repartition("coin_id").sortWithinPartitions("coin_id", "observed_at")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static" if assets is None else "dynamic")
-     .partitionBy("coin_id").parquet(gold_path))
+        groups = keyed_store.touched_parts(assets, keyed_store.asset_group())
+    silver = keyed_store.read_store(spark, silver_path, SILVER, lambda part: part.split("-")[0] in groups)
+    keyed_store.replace_parts(spark, gold_path, gold_ops.gold(silver, as_of), keyed_store.asset_group(), groups)
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    return keyed_store.read_store(spark, gold_path, GOLD).select(*GOLD.fieldNames())
+    return keyed_store.read_store(spark, gold_path, GOLD)
 
 
 def incremental_gold(spark: SparkSession, history: DataFrame, landing: str, out: str, as_of=AS_OF,
@@ -78,7 +56,7 @@ def incremental_gold(spark: SparkSession, history: DataFrame, landing: str, out:
     otherwise just continues the stream from its checkpoint.
     """
     silver_path, gold_path = f"{out}/silver", f"{out}/gold"
-    built_for = [row["as_of"] for row in keyed_store.read_store(spark, f"{out}/seeded", SEEDED).collect()]
+    built_for = [row["as_of"] for row in keyed_store.read_or_empty(spark, f"{out}/seeded", SEEDED).collect()]
     if reseed or not built_for:
         merge_silver(spark, silver_path, silver_ops.standardize_history(history))
     if reseed or built_for != [str(as_of)]:

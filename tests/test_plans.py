@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import gold, silver
 from quotelake.plans import common, dashboard, merges
 from quotelake.sources import keyed_store, tables
+from quotelake.sources.schemas import SILVER
 
 
 def plan_of(df) -> str:
@@ -48,13 +49,9 @@ def test_gold_starts_no_job_before_it_is_read(spark, sf001):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-def test_keyed_merge_reads_only_touched_folders(spark, sf001, scratch):
+def test_stored_silver_opens_only_wanted_folders(spark, sf001, scratch):
     path = os.path.join(scratch, "silver")
     merges.merge_silver(spark, path, silver.standardize_history(tables.history_quotes(spark, sf001)))
-    batch = merges._with_month(silver.standardize_history(tables.history_quotes(spark, sf001))
-                               .where(F.col("observed_at") >= "2025-12-01"))
-    touched = batch.select("coin_id", merges.MONTH).distinct()
-    stored = keyed_store.prune_to(keyed_store.read_store(spark, path, merges.SILVER_STORE), touched,
-                                  ["coin_id", merges.MONTH])
-    plan = plan_of(stored)
-    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    december = keyed_store.read_store(spark, path, SILVER, lambda part: part.endswith("2025-12"))
+    assert december.inputFiles() and all("-2025-12/" in name for name in december.inputFiles())
+    assert {(r[0], r[1]) for r in december.select(F.year("observed_at"), F.month("observed_at")).distinct().collect()} == {(2025, 12)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import gold as gold_ops
 from quotelake.operators import silver as silver_ops
 from quotelake.plans import layers, merges
-from quotelake.sources import bronze, store
+from quotelake.sources import bronze, keyed_store, store
 from quotelake.streaming import gold as gold_stream
 from quotelake.streaming import ingest as ingest_stream
 from quotelake.streaming import monitors
@@ -52,10 +52,54 @@ def test_history_write_replaces_only_present_assets(spark, scratch):
     second = spark.createDataFrame([("aaa", t, 5.0, 1.0)], HISTORY_QUOTES_SCHEMA)
     out = {r.coin_id: r.price_usd for r in merges.replace_history(second, f"{scratch}/hist").collect()}
     assert out == {"aaa": 5.0, "bbb": 2.0}
-    files = [f for f in os.listdir(f"{scratch}/hist/coin_id=aaa") if f.endswith(".parquet")]
+    files = [f for f in os.listdir(f"{scratch}/hist/asset=id-aaa") if f.endswith(".parquet")]
     assert len(files) == 1
 
 
+def test_stored_tables_keep_empty_and_missing_ids(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([("", t, 1.0, None), (None, t, 2.0, None), ("a/b=c", t, 3.0, None)], HISTORY_QUOTES_SCHEMA)
+    back = merges.replace_history(rows, f"{scratch}/hist").collect()
+    assert {r.coin_id: r.price_usd for r in back} == {"": 1.0, None: 2.0, "a/b=c": 3.0}
+    merges.merge_silver(spark, f"{scratch}/silver", silver_ops.standardize_history(rows))
+    back = merges.read_silver(spark, f"{scratch}/silver").collect()
+    assert {r.coin_id: r.price for r in back} == {"": 1.0, None: 2.0, "a/b=c": 3.0}
+
+
+def test_a_merge_that_stops_before_its_log_entry_changes_nothing(spark, scratch, monkeypatch):
+    t, path = dt.datetime(2024, 1, 1), f"{scratch}/silver"
+    old = spark.createDataFrame([("aaa", t, 1.0, None), ("bbb", None, 2.0, None)], HISTORY_QUOTES_SCHEMA)
+    new = spark.createDataFrame([("aaa", t + dt.timedelta(hours=1), 3.0, None)], HISTORY_QUOTES_SCHEMA)
+    merges.merge_silver(spark, path, silver_ops.standardize_history(old))
+    before = sorted(merges.read_silver(spark, path).collect(), key=str)
+    read = keyed_store.read_or_empty
+
+    def stop_after_the_data(session, where, schema):
+        if "/data/" in where:
+            raise RuntimeError("stopped")
+        return read(session, where, schema)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_store, "read_or_empty", stop_after_the_data)
+        with pytest.raises(RuntimeError):
+            merges.merge_silver(spark, path, silver_ops.standardize_history(new))
+    assert sorted(merges.read_silver(spark, path).collect(), key=str) == before
+    merges.merge_silver(spark, path, silver_ops.standardize_history(new))
+    assert {r.price for r in merges.read_silver(spark, path).collect()} == {1.0, 2.0, 3.0}
+
+
+def test_range_read_opens_only_its_hours_in_both_layouts(spark, scratch):
+    root = f"{scratch}/live"
+    rows = spark.createDataFrame([("new", 1.0, 0.0, 0.0, 0, 2025, 12, d, 5) for d in (1, 7, 8)], LIVE_SCHEMA)
+    rows.write.partitionBy("year", "month", "day", "hour").parquet(root)
+    for day in ("01", "07", "08"):
+        rows.limit(1).select(F.lit("old").alias("coin_id"), "price", "market_cap", "total_volume", "timestamp") \
+            .write.parquet(f"{root}/2025/12/{day}/05")
+    df = bronze.read_live_range(spark, root, "2025-12-07 00:00:00", "2025-12-08 00:00:00")
+    assert sorted((r.coin_id, r.month, r.day, r.hour) for r in df.collect()) == [("new", 12, 7, 5), ("old", 12, 7, 5)]
+    assert all("12/07/05" in f or "day=7" in f for f in df.select(F.input_file_name().alias("f")).toPandas()["f"])
+
+
 def test_pruned_scan_reads_only_partitions_in_range(spark, scratch):
     rows = spark.createDataFrame(
         [("aaa", 1.0, 0.0, 0.0, 0, 2025, 12, d, h) for d in (1, 7, 8) for h in (0, 23)], LIVE_SCHEMA)
@@ -223,7 +267,7 @@ def test_history_split_writes_a_large_asset_from_many_tasks(spark, scratch):
     rows = spark.createDataFrame([("big", t + dt.timedelta(minutes=i), float(i), None) for i in range(2000)]
                                  + [("small", t, 1.0, None)], HISTORY_QUOTES_SCHEMA)
     bronze.write_history(rows, f"{scratch}/hist", split_large_assets=True)
-    folder = f"{scratch}/hist/coin_id=big"
+    folder = f"{scratch}/hist/asset=id-big"
     files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
     assert len(files) > 1
     spans = []
