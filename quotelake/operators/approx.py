@@ -6,9 +6,11 @@ counts, distinct ids or fixed-size quantile summaries cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.operators.rolling import with_global_ordinal
+
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -33,12 +35,10 @@ def top_quoted_assets(live: DataFrame, n: int = 10, heavy_share: float = 0.05) -
     which is within any approximation bound.  Ties at the cut go by ``coin_id``.
     """
     counts = live.groupBy("coin_id").agg(F.count(F.lit(1)).alias("n_rows_approx"))
-    everything = Window.partitionBy()
-    rank = F.row_number().over(Window.orderBy(F.col("n_rows_approx").desc(), F.col("coin_id")))
-    ranked = counts.select("coin_id", "n_rows_approx", rank.alias("_rank"),
-                           F.sum("n_rows_approx").over(everything).alias("_total"))
+    ranked = with_global_ordinal(counts, [F.col("n_rows_approx").desc(), F.col("coin_id")], out="_g")
+    total = ranked.agg(F.sum("n_rows_approx").alias("_total"))
     heavy = F.col("n_rows_approx") > F.lit(heavy_share) * F.col("_total")
-    return ranked.where((F.col("_rank") <= n) | heavy).select("coin_id", "n_rows_approx")
+    return ranked.crossJoin(F.broadcast(total)).where((F.col("_g") < n) | heavy).select("coin_id", "n_rows_approx")
 
 
 def deviation_quantiles(metrics: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

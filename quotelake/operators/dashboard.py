@@ -54,12 +54,11 @@ def asset_list(gold: DataFrame, preferred: str = "bitcoin") -> DataFrame:
     The default is ``preferred`` when present, else the first asset.
     """
     assets = gold.where(F.col("coin_id").isNotNull()).select("coin_id").distinct()
-    ranked = assets.withColumn("position", F.row_number().over(
-        Window.orderBy(F.col("coin_id"))).cast("int"))
-    has_preferred = F.max(F.col("coin_id") == F.lit(preferred)).over(Window.partitionBy())
-    return ranked.select(
+    ranked = with_global_ordinal(assets, ["coin_id"], out="_g").select("coin_id", (F.col("_g") + 1).cast("int").alias("position"))
+    found = ranked.agg(F.coalesce(F.bool_or(F.col("coin_id") == F.lit(preferred)), F.lit(False)).alias("_found"))
+    return ranked.crossJoin(F.broadcast(found)).select(
         "coin_id", "position",
-        F.when(has_preferred, F.col("coin_id") == F.lit(preferred))
+        F.when(F.col("_found"), F.col("coin_id") == F.lit(preferred))
          .otherwise(F.col("position") == F.lit(1)).alias("is_default"))
 
 
@@ -93,11 +92,9 @@ def selected_vs_others(latest: DataFrame, coin_id: str) -> DataFrame:
         F.coalesce(F.sum(F.when(is_sel, F.col("market_cap"))), F.lit(0.0)).alias("sel"),
         F.coalesce(F.sum(F.when(~is_sel | F.col("coin_id").isNull(), F.col("market_cap"))),
                    F.lit(0.0)).alias("oth"))
-    label = latest.sparkSession.range(1).select(capitalize(F.lit(coin_id)).alias("c"))
-    return (sums.crossJoin(label)
-            .select(F.inline(F.array(
-                F.struct(F.col("c").alias("category"), F.col("sel").alias("value")),
-                F.struct(F.lit(OTHERS_COMBINED).alias("category"), F.col("oth").alias("value"))))))
+    return sums.select(F.inline(F.array(
+        F.struct(capitalize(F.lit(coin_id)).alias("category"), F.col("sel").alias("value")),
+        F.struct(F.lit(OTHERS_COMBINED).alias("category"), F.col("oth").alias("value")))))
 
 
 def market_dominance(latest: DataFrame) -> DataFrame:
@@ -108,17 +105,17 @@ def market_dominance(latest: DataFrame) -> DataFrame:
                     (F.try_divide(F.col("market_cap"), F.col("_total")) * F.lit(100.0)).alias("share_pct")))
 
 
-def cap_rank(col_cap: str = "market_cap") -> F.Column:
-    """1..n by cap descending, NULL last, ties by ``coin_id`` byte order."""
-    return F.row_number().over(Window.orderBy(
-        F.col(col_cap).desc_nulls_last(), F.col("coin_id").asc())).cast("int")
+def with_cap_rank(latest: DataFrame) -> DataFrame:
+    """Add ``cap_rank``: 1..n by cap descending, NULL last, ties by ``coin_id`` byte order."""
+    order = [F.col("market_cap").desc_nulls_last(), F.col("coin_id").asc()]
+    return with_global_ordinal(latest, order, out="_g").withColumn("cap_rank", (F.col("_g") + 1).cast("int"))
 
 
 def cap_ranking(latest: DataFrame) -> DataFrame:
     """Assets ranked by latest cap, with the cap in billions and its label."""
     billions = F.col("market_cap") / F.lit(1e9)
-    return latest.select(
-        "coin_id", cap_rank().alias("cap_rank"), "market_cap",
+    return with_cap_rank(latest).select(
+        "coin_id", "cap_rank", "market_cap",
         billions.alias("market_cap_billions"),
         billions_label(billions).alias("cap_label"))
 
@@ -148,11 +145,12 @@ def kpi_labels(latest: DataFrame) -> DataFrame:
 
 def composition(latest: DataFrame, coin_id: str) -> DataFrame:
     """The composition panel in one pass: cap, share, rank and selection flag."""
-    total = F.sum("market_cap").over(Window.partitionBy())
-    return latest.select(
+    ranked = with_cap_rank(latest)
+    total = ranked.agg(F.sum("market_cap").alias("_total"))
+    return ranked.crossJoin(F.broadcast(total)).select(
         "coin_id", "observed_at", "market_cap",
-        (F.try_divide(F.col("market_cap"), total) * F.lit(100.0)).alias("share_pct"),
-        cap_rank().alias("cap_rank"),
+        (F.try_divide(F.col("market_cap"), F.col("_total")) * F.lit(100.0)).alias("share_pct"),
+        "cap_rank",
         F.col("coin_id").eqNullSafe(F.lit(coin_id)).alias("is_selected"))
 
 

@@ -24,7 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import number
 from quotelake.functions.time import epoch_millis_to_ts
+from quotelake.operators.snapshots import strict_json
 
 OK = "ok"
 HTTP_ERROR = "http_error"
@@ -34,9 +36,9 @@ EMPTY = "empty"
 PRICES = "prices"
 MARKET_CAPS = "market_caps"
 
-# Unparseable text lands in the corrupt-record field instead of a partial struct.
-_CORRUPT = "_corrupt"
-_BODY_SCHEMA = f"prices array<array<double>>, market_caps array<array<double>>, {_CORRUPT} string"
+# Pairs are first read as text, so that an element that is no pair is still counted.
+_BODY_SCHEMA = "struct<prices array<string>, market_caps array<string>>"
+_OBJECT = r"^\s*\{"
 _EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
 
 
@@ -44,27 +46,24 @@ def _array_size(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c)).cast("int")
 
 
-def parse_body(body: Column) -> Column:
-    """The body's ``prices`` and ``market_caps`` arrays.
-
-    Text that is not a JSON object (truncated, HTML, a bare value) keeps its
-    raw form in the ``_corrupt`` field, so it is never read as a partial object.
-    """
-    return F.from_json(body, _BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-
-
 def classify_history(payloads: DataFrame) -> DataFrame:
     """Add ``status``, ``n_prices`` and ``n_caps`` (NULL unless ``ok``), and the parsed body."""
-    parsed = F.col("_parsed")
+    parsed, strict = F.col("_parsed"), F.col("_strict")
+    # A series that isn't an array and one that holds invalid text both come back NULL; a plainer parse tells them apart.
+    unclear = parsed[PRICES].isNull() | parsed[MARKET_CAPS].isNull()
+    readable = F.when(unclear, strict_json(F.col("body"), "map<string,string>")["body"].isNotNull()).otherwise(F.lit(True))
+    is_object = (strict["valid"] == 1) & F.col("body").rlike(_OBJECT) & readable
     status = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(HTTP_ERROR))
-              .when(parsed.isNull() | parsed[_CORRUPT].isNotNull(), F.lit(MALFORMED))
+              .when(~F.coalesce(is_object, F.lit(False)), F.lit(MALFORMED))
               .when(F.col("body").rlike(_EMPTY_OBJECT), F.lit(EMPTY))
               .otherwise(F.lit(OK)))
     is_ok = F.col("status") == F.lit(OK)
-    return (payloads.withColumn("_parsed", parse_body(F.col("body")))
+    return (payloads.withColumn("_strict", strict_json(F.col("body"), _BODY_SCHEMA))
+            .withColumn("_parsed", strict["body"])
             .withColumn("status", status)
             .withColumn("n_prices", F.when(is_ok, _array_size(parsed[PRICES])))
-            .withColumn("n_caps", F.when(is_ok, _array_size(parsed[MARKET_CAPS]))))
+            .withColumn("n_caps", F.when(is_ok, _array_size(parsed[MARKET_CAPS])))
+            .drop("_strict"))
 
 
 def status_report(classified: DataFrame) -> DataFrame:
@@ -78,14 +77,15 @@ def _pairs(ok: DataFrame, series_names=(PRICES, MARKET_CAPS)) -> DataFrame:
                        for name in series_names])
     per_series = ok.select("payload_id", "coin_id", "chunk_no", F.explode(arrays).alias("s"))
     exploded = per_series.select("payload_id", "coin_id", "chunk_no", F.col("s.series").alias("series"),
-                                 F.posexplode(F.col("s.pairs")).alias("pos", "pair"))
-    ts_ms = F.get(F.col("pair"), 0).try_cast("long")
+                                 F.posexplode(F.col("s.pairs")).alias("pos", "text"))
+    exploded = exploded.withColumn("pair", F.from_json("text", "array<string>"))
+    ts_ms = number(F.get(F.col("pair"), 0)).try_cast("long")
     return exploded.select(
         "payload_id", "coin_id", "chunk_no", "series",
         F.col("pos").cast("int").alias("pos"),
         ts_ms.alias("ts_ms"),
         epoch_millis_to_ts(ts_ms).alias("timestamp"),
-        F.get(F.col("pair"), 1).alias("value"))
+        number(F.get(F.col("pair"), 1)).alias("value"))
 
 
 def _ok(classified: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.text import number
+
 OK = "ok"
 HTTP_ERROR = "http_error"
 MALFORMED = "malformed"
@@ -40,6 +42,20 @@ _TEXT_MAP = "map<string,string>"
 _ASSET_MAP = "map<string,map<string,string>>"
 
 
+def strict_json(body: Column, schema: str) -> Column:
+    """``body`` parsed as ``schema`` in field ``body``; field ``valid`` is 1 only for valid JSON.
+
+    The body is parsed as one field with another after it.  That one is only
+    reached if nothing is cut off or left over before it.
+    """
+    return F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"valid":1}')), f"body {schema}, valid int",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def _if_valid(parsed: Column) -> Column:
+    return F.when(parsed["valid"] == 1, parsed["body"])
+
+
 def last_wins(m: Column) -> Column:
     """The map's entries with repeated keys reduced to their last occurrence."""
     entries = F.map_entries(m)
@@ -64,7 +80,7 @@ def _bad_metrics(metrics: Column) -> Column:
     bad = metrics.isNull()
     for key, _ in METRICS:
         value = F.try_element_at(metrics, F.lit(key))
-        bad = bad | (F.map_contains_key(metrics, F.lit(key)) & value.try_cast("double").isNull())
+        bad = bad | (F.map_contains_key(metrics, F.lit(key)) & number(value).isNull())
     return bad
 
 
@@ -78,7 +94,7 @@ def classify_snapshots(payloads: DataFrame) -> DataFrame:
     """
     typed = F.col("_typed")
     assets = F.transform_values(unique_keys(typed), lambda k, v: unique_keys(v))
-    text = F.when(typed.isNull(), F.from_json(F.col("body"), _TEXT_MAP))
+    text = F.when(typed.isNull(), _if_valid(strict_json(F.col("body"), _TEXT_MAP)))
     n_keys = F.when(typed.isNotNull(), F.size(F.array_distinct(F.map_keys(typed)))) \
         .otherwise(F.size(F.array_distinct(F.map_keys(F.col("_text")))))
     status = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit(HTTP_ERROR))
@@ -88,7 +104,7 @@ def classify_snapshots(payloads: DataFrame) -> DataFrame:
               .when(F.exists(F.map_values("_assets"), _bad_metrics), F.lit(BAD_METRIC))
               .otherwise(F.lit(OK)))
     return (payloads
-            .withColumn("_typed", F.from_json(F.col("body"), _ASSET_MAP))
+            .withColumn("_typed", _if_valid(strict_json(F.col("body"), _ASSET_MAP)))
             .withColumn("_text", text)
             .withColumn("_assets", assets)
             .withColumn("n_assets", n_keys.cast("int"))
@@ -111,11 +127,11 @@ def flatten_snapshots(classified: DataFrame) -> DataFrame:
     assets = ok.select("payload_id", "fetched_at", F.explode("_assets").alias("coin_id", "metrics"))
     cols = []
     for key, name in METRICS:
-        number = F.try_element_at(F.col("metrics"), F.lit(key)).try_cast("double")
+        value = number(F.try_element_at(F.col("metrics"), F.lit(key)))
         if name == "timestamp":
-            cols.append(F.coalesce(number.try_cast("long"), F.lit(0).cast("long")).alias(name))
+            cols.append(F.coalesce(value.try_cast("long"), F.lit(0).cast("long")).alias(name))
         else:
-            cols.append(F.coalesce(number, F.lit(0.0)).alias(name))
+            cols.append(F.coalesce(value, F.lit(0.0)).alias(name))
     return assets.select(
         "payload_id", "coin_id", *cols,
         F.year("fetched_at").alias("year"), F.month("fetched_at").alias("month"),

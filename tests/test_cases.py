@@ -304,3 +304,43 @@ def test_daily_distinct_assets_are_exact(spark):
     rows = [(f"asset-{day}-{i % 19}", 2025, 1 + day // 28, 1 + day % 28) for day in range(300) for i in range(25)]
     got = distinct_assets_daily(spark.createDataFrame(rows, "coin_id string, year int, month int, day int")).collect()
     assert len(got) == 300 and {row["n_assets_approx"] for row in got} == {19}
+
+
+def test_only_valid_json_is_loaded(spark):
+    # Bodies made up for the test.
+    good = '{"a":{"usd":1}}'
+    bodies = {good: "ok", "{'a':{'usd':1}}": "malformed", good + " trailing": "malformed", good + "]": "malformed",
+              good + good: "malformed", good + "," + good: "malformed", good[:-1]: "malformed", "": "malformed",
+              "null": "malformed", "[1]": "malformed", "5": "malformed", " { } ": "empty", '{"a":5}': "bad_metric",
+              '{"a":{"usd":1},"b":5}': "bad_metric", '{"a":{"usd":NaN}}': "malformed", '{"a":{"usd":"1d"}}': "bad_metric",
+              '{"a":{"usd":" 12.5 "}}': "ok", '{"a":{"usd":"2.f"}}': "bad_metric", '{"a":{"usd":true}}': "bad_metric"}
+    rows = [(i, None, 200, body) for i, body in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "payload_id long, fetched_at timestamp_ntz, http_status int, body string")
+    got = {r.body: r.status for r in snapshots.classify_snapshots(df).collect()}
+    assert got == bodies
+
+
+def test_history_status_asks_for_a_valid_object_only(spark):
+    # Bodies made up for the test.
+    bodies = {'{"prices":[[1,2.5],[2,"3"]]}': ("ok", 2, 0), '{"prices":5}': ("ok", 0, 0), '{"prices":[[1,"2"]]}': ("ok", 1, 0),
+              "{'prices':[]}": ("malformed", None, None), '{"prices":[]} x': ("malformed", None, None),
+              '{"prices":[[1,NaN]]}': ("malformed", None, None), '{"other":1}': ("ok", 0, 0), "{}": ("empty", None, None),
+              "[]": ("malformed", None, None), '{"prices":[[1,2],3],"market_caps":[[1,null]]}': ("ok", 2, 1)}
+    rows = [(i, "a", 0, 200, body) for i, body in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "payload_id long, coin_id string, chunk_no int, http_status int, body string")
+    got = {r.body: (r.status, r.n_prices, r.n_caps) for r in history.classify_history(df).collect()}
+    assert got == bodies
+
+
+def test_number_text_equals_exact_decimal_rounding(spark):
+    import random
+    from quotelake.functions.text import fixed
+    rnd = random.Random(5)
+    values = [0.0, -0.0, 2.675, 0.5, 1.5, 2.5, 0.995, 0.999, 999.995, 999999.999, -0.001, -1234.5, 1e13 + 0.25, 123456789012345.67,
+              8e18, 0.05, 0.25, 0.15, float("inf"), float("-inf"), float("nan")]
+    values += [rnd.uniform(-1, 1) * 10 ** rnd.randint(-3, 17) for _ in range(3000)]
+    x = F.col("x")
+    df = spark.createDataFrame([(v,) for v in values], "x double").select(
+        x, fixed(x, 2).alias("two"), fixed(x, 1).alias("one"), fixed(x, 0).alias("none"), fixed(x, 2, grouped=False).alias("plain"))
+    for r in df.collect():
+        assert (r.two, r.one, r.none, r.plain) == (f"{r.x:,.2f}", f"{r.x:,.1f}", f"{r.x:,.0f}", f"{r.x:.2f}")
