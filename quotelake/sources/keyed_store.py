@@ -67,7 +67,9 @@ def replace_parts(spark: SparkSession, path: str, rows: DataFrame, part: Column,
     """Store ``rows`` as the whole content of the ``replaced`` partitions."""
     update = uuid.uuid4().hex
     folder = f"{path}/data/update={update}"
-    (rows.withColumn(PART, part).hint("rebalance", PART)
+    # Ranges over a hash of the row split a large partition evenly over several tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.withColumn(PART, part).repartitionByRange(tasks, PART, F.xxhash64(*rows.columns))
      .write.partitionBy(PART).parquet(folder))
     filled = {row[PART] for row in read_or_empty(spark, folder, f"{PART} string").distinct().collect()}
     version = 1 + max((entry["version"] for entry in _newest(spark, path).values()), default=0)
