@@ -72,6 +72,29 @@ def snapshot_ingest_strict(spark: SparkSession, data_dir: str, out: str | None =
     return ingest_snapshots(payloads, out)
 
 
+def repair_live(live: DataFrame, payloads: DataFrame, root: str) -> DataFrame:
+    """Append archived quotes that neither ``live`` nor ``root`` holds to ``root``; returns all appended so far.
+
+    A quote is known by asset, quote time and ingest hour, whatever its values.
+    A response that was delivered twice is restored once, from its lowest
+    payload id.
+    """
+    spark = live.sparkSession
+    key = ["coin_id", "timestamp", *bronze.PARTITION_COLUMNS]
+    values = ["payload_id", "price", "market_cap", "total_volume"]
+    candidates = (snap_ops.flatten_snapshots(snap_ops.classify_snapshots(payloads)).groupBy(*key)
+                  .agg(F.min(F.struct(*values)).alias("first")).select(*key, "first.*"))
+    landed = live.select(*key).unionByName(bronze.read_live_partitioned(spark, root).select(*key))
+    bronze.write_live(candidates.join(landed, key, "left_anti"), root, extra_columns=("payload_id",))
+    return bronze.read_live_partitioned(spark, root, PAYLOAD_ID).select(*LIVE_COLUMNS)
+
+
+def bronze_live_repair(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Restore live quotes whose archived responses never reached bronze."""
+    out = out or new_work_dir(spark, "bronze_live_repair")
+    return repair_live(tables.live_quotes(spark, data_dir), tables.snapshot_payloads(spark, data_dir), f"{out}/bronze_live")
+
+
 def history_payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and series sizes of every history range response."""
     return hist_ops.status_report(hist_ops.classify_history(tables.history_payloads(spark, data_dir)))

@@ -261,6 +261,18 @@ def test_payloads_to_gold_equals_gold_over_flattened_payloads(spark, sf001, scra
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_repair_appends_only_lost_quotes_and_only_once(spark, scratch):
+    from quotelake.plans import ingest
+    t = dt.datetime(2025, 3, 1, 10, 11)
+    body = '{"aaa":{"usd":1,"last_updated_at":50},"bbb":{"usd":2,"last_updated_at":50}}'
+    payloads = spark.createDataFrame([snapshot(1, t, 200, body), snapshot(2, t, 200, body.replace('"usd":2', '"usd":9')),
+                                      snapshot(3, t, 429, body)], SNAPSHOT_SCHEMA)
+    live = spark.createDataFrame([("aaa", 7.0, 0.0, 0.0, 50, 2025, 3, 1, 10)], LIVE_SCHEMA)
+    for _ in range(2):
+        got = ingest.repair_live(live, payloads, f"{scratch}/live").collect()
+        assert [(r.payload_id, r.coin_id, r.price, r.timestamp, r.hour) for r in got] == [(1, "bbb", 2.0, 50, 10)]
+
+
 def test_history_split_writes_a_large_asset_from_many_tasks(spark, scratch):
     import pyarrow.parquet as pq
     t = dt.datetime(2024, 1, 1)
