@@ -1,6 +1,6 @@
 """``JOBS`` names every batch and streaming job for the command-line runner (``python -m quotelake``)."""
 
-from quotelake.plans import audits, dashboard, ingest, layers, merges
+from quotelake.plans import audits, dashboard, ingest, layers, merges, series
 from quotelake.streaming import gold as _gold_stream
 from quotelake.streaming import ingest as _ingest_stream
 from quotelake.streaming import monitors as _monitors
@@ -17,7 +17,10 @@ JOBS = {
         (ingest, ("snapshot_payload_status", "snapshot_ingest", "snapshot_ingest_strict",
                   "history_payload_status", "history_points", "history_backfill", "history_cap_orphans",
                   "history_chunk_overlap", "extract_profile", "extract_preview", "backfill_ranges",
-                  "backfill_retry_plan", "payload_failure_summary", "payload_status", "cap_lookup")),
+                  "backfill_retry_plan", "payload_failure_summary", "payload_status", "cap_lookup",
+                  "bronze_live_repair")),
+        (series, ("hourly_price_grid", "price_change_24h", "asset_volatility", "return_correlations",
+                  "dominance_history")),
         (audits, ("duplicate_row_report", "unknown_assets", "ingest_partition_summary", "live_key_ties",
                   "default_zero_quotes", "late_quotes", "hourly_coverage_gaps", "stale_assets",
                   "silver_source_mix", "source_overlap_conflicts", "near_duplicate_instants",

@@ -10,7 +10,7 @@ import pytest
 from quotelake.plans import audits, ingest
 from quotelake.plans.reference_sql import reference_sql
 
-from helpers import duck
+from helpers import add_layers, duck
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def test_approx_top_quoted_assets_within_bounds(spark, d):
 
 
 def test_approx_deviation_quantiles_pick_values_near_the_rank(spark, d):
-    rows = duck(d).execute(
+    rows = add_layers(duck(d)).execute(
         f"SELECT coin_id, pct_change_24h FROM ({reference_sql('full_history_metrics')}) m "
         "WHERE pct_change_24h IS NOT NULL").fetchall()
     values = collections.defaultdict(list)
