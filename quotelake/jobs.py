@@ -18,7 +18,7 @@ JOBS = {
                   "history_payload_status", "history_points", "history_backfill", "history_cap_orphans",
                   "history_chunk_overlap", "extract_profile", "extract_preview", "backfill_ranges",
                   "backfill_retry_plan", "payload_failure_summary", "payload_status", "cap_lookup",
-                  "bronze_live_repair")),
+                  "bronze_live_repair", "payload_schema_drift")),
         (series, ("hourly_price_grid", "price_change_24h", "asset_volatility", "return_correlations",
                   "dominance_history")),
         (audits, ("duplicate_row_report", "unknown_assets", "ingest_partition_summary", "live_key_ties",
@@ -26,7 +26,7 @@ JOBS = {
                   "silver_source_mix", "source_overlap_conflicts", "near_duplicate_instants",
                   "approx_distinct_assets_daily", "approx_top_quoted_assets", "approx_deviation_quantiles",
                   "daily_ohlc", "daily_returns", "listing_coverage", "cap_consistency")),
-        (merges, ("silver_upsert",)),
+        (merges, ("silver_upsert", "gold_partial_rebuild_plan")),
         (_ingest_stream, ("snapshot_ingest_stream", "history_ingest_stream")),
         (_monitors, ("live_latest_stream", "payload_status_stream")),
         (_gold_stream, ("gold_incremental_stream",)),

@@ -78,10 +78,19 @@ def default_zero_quotes(live: DataFrame) -> DataFrame:
                  F.count_if(F.col("timestamp") == 0).alias("zero_time")))
 
 
+def landing_lag() -> F.Column:
+    """Seconds from a live quote's time to the start of the hour in which it landed."""
+    return ts_to_epoch_seconds(ingest_hour_ts()) - F.col("timestamp")
+
+
+def is_late(max_lag_seconds: int = 7200) -> F.Column:
+    """True for a live quote that landed more than ``max_lag_seconds`` after its time."""
+    return (F.col("timestamp") != 0) & (landing_lag() > max_lag_seconds)
+
+
 def late_quotes(live: DataFrame, max_lag_seconds: int = 7200) -> DataFrame:
     """Per asset, quotes landed more than ``max_lag_seconds`` after their quote time."""
-    lag = ts_to_epoch_seconds(ingest_hour_ts()) - F.col("timestamp")
-    late = (F.col("timestamp") != 0) & (lag > max_lag_seconds)
+    lag, late = landing_lag(), is_late(max_lag_seconds)
     return (live.groupBy("coin_id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(late).alias("n_late"),

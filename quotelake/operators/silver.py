@@ -50,14 +50,15 @@ def union_sources(live_std: DataFrame, history_std: DataFrame) -> DataFrame:
     return live_std.unionByName(history_std)
 
 
-def _winner(df: DataFrame) -> F.Column:
+def priority() -> F.Column:
+    """A standardized row's values; of rows with one key, the greatest wins."""
     # Field order is the winner rule: source (live first), price, market cap.
     # Struct ordering puts NULL below every number.
-    return F.max(F.struct(
+    return F.struct(
         (F.col("data_source") == F.lit(LIVE)).alias("is_live"),
         F.col("price").alias("price"),
         F.col("market_cap").alias("market_cap"),
-        F.col("data_source").alias("data_source")))
+        F.col("data_source").alias("data_source"))
 
 
 def dedup_by_priority(unioned: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def dedup_by_priority(unioned: DataFrame) -> DataFrame:
     NULL ``coin_id`` or ``observed_at`` values form their own groups.
     """
     return (unioned.groupBy(*KEY)
-            .agg(_winner(unioned).alias("w"))
+            .agg(F.max(priority()).alias("w"))
             .select("coin_id", "w.price", "w.market_cap", "observed_at", "w.data_source"))
 
 

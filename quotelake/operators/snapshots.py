@@ -22,6 +22,11 @@ assets.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -144,3 +149,35 @@ def first_failure(classified: DataFrame):
            .select("payload_id", "status")
            .orderBy("payload_id").limit(1).first())
     return None if row is None else (row["payload_id"], row["status"])
+
+
+_JSON_TYPES = {bool: "boolean", float: "number", str: "string", dict: "object", list: "array", type(None): "null"}
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fields of all assets by month, name and JSON type, counted per batch."""
+    for batch in batches:
+        counts = Counter()
+        for month, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for asset in json.loads(body, parse_int=float).values():
+                if isinstance(asset, dict):
+                    counts.update((month, name, _JSON_TYPES[type(value)]) for name, value in asset.items())
+                    counts.update((month, key, "absent") for key, _ in METRICS if key not in asset)
+        months, names, types = zip(*counts) if counts else ((), (), ())
+        names = [name.encode(errors="replace").decode() for name in names]
+        yield pa.record_batch([pa.array(months, pa.date32()), pa.array(names, pa.string()), pa.array(types, pa.string()),
+                               pa.array(counts.values(), pa.int64())], ["month", "field", "json_type", "n_values"])
+
+
+def field_types(classified: DataFrame) -> DataFrame:
+    """How often each field of an asset has each JSON type, per month of ``fetched_at``.
+
+    Reads the responses that are objects of assets, with good metrics or bad.
+    A metric that an asset lacks counts as type ``absent``.  Spark's JSON
+    functions turn quoted numbers into plain text like unquoted ones, so the
+    types are read in Python, which returns only counts.
+    """
+    read = classified.where(F.col("status").isin(OK, BAD_METRIC))
+    return (read.select(F.trunc(F.to_date("fetched_at"), "month").alias("month"), "body")
+            .mapInArrow(_count_fields, "month date, field string, json_type string, n_values long")
+            .groupBy("month", "field", "json_type").agg(F.sum("n_values").alias("n_values")))

@@ -95,6 +95,11 @@ def bronze_live_repair(spark: SparkSession, data_dir: str, out: str | None = Non
     return repair_live(tables.live_quotes(spark, data_dir), tables.snapshot_payloads(spark, data_dir), f"{out}/bronze_live")
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types of live price responses per month, to notice changes at the source."""
+    return snap_ops.field_types(snap_ops.classify_snapshots(tables.snapshot_payloads(spark, data_dir)))
+
+
 def history_payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and series sizes of every history range response."""
     return hist_ops.status_report(hist_ops.classify_history(tables.history_payloads(spark, data_dir)))

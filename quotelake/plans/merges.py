@@ -7,8 +7,12 @@ quotes rewrites only the months it touches, not an asset's whole history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotelake.operators import rebuild
 from quotelake.operators import silver as silver_ops
+from quotelake.operators.audits import is_late
+from quotelake.plans.common import AS_OF
 from quotelake.session import new_work_dir
 from quotelake.sources import bronze, keyed_store, tables
 from quotelake.sources.schemas import SILVER
@@ -32,6 +36,14 @@ def silver_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -
     return read_silver(spark, path)
 
 
+def gold_partial_rebuild_plan(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Assets and months of silver and gold that the late live quotes force to be rewritten."""
+    live, late = tables.live_quotes(spark, data_dir), F.coalesce(is_late(), F.lit(False))
+    before = silver_ops.union_sources(silver_ops.standardize_live(live.where(~late)),
+                                      silver_ops.standardize_history(tables.history_quotes(spark, data_dir)))
+    return rebuild.rebuild_plan(before, silver_ops.standardize_live(live.where(late)), as_of)
+
+
 def replace_history(new_rows: DataFrame, root: str) -> DataFrame:
     """Land a new backfill: assets in ``new_rows`` are replaced whole, others stay."""
     bronze.write_history(new_rows, root)

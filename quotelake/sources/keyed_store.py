@@ -63,14 +63,20 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(*folders)
 
 
-def replace_parts(spark: SparkSession, path: str, rows: DataFrame, part: Column, replaced: set[str]) -> None:
-    """Store ``rows`` as the whole content of the ``replaced`` partitions."""
-    update = uuid.uuid4().hex
+def replace_parts(spark: SparkSession, path: str, rows: DataFrame, part: Column, replaced: set[str], label: str = "",
+                  few_files: bool = False) -> None:
+    """Store ``rows`` as the whole content of the ``replaced`` partitions; ``label`` begins the update's name.
+
+    Rows are dealt evenly to all write tasks, or with ``few_files`` to as many
+    as files of the advisory partition size need.
+    """
+    update = label + uuid.uuid4().hex
     folder = f"{path}/data/update={update}"
     # Ranges over a hash of the row split a large partition evenly over several tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.withColumn(PART, part).repartitionByRange(tasks, PART, F.xxhash64(*rows.columns))
-     .write.partitionBy(PART).parquet(folder))
+    parted = rows.withColumn(PART, part)
+    dealt = parted.hint("rebalance", PART) if few_files else parted.repartitionByRange(tasks, PART, F.xxhash64(*rows.columns))
+    dealt.write.partitionBy(PART).parquet(folder)
     filled = {row[PART] for row in read_or_empty(spark, folder, f"{PART} string").distinct().collect()}
     version = 1 + max((entry["version"] for entry in _newest(spark, path).values()), default=0)
     entries = [(version, update, name, name in filled) for name in sorted(replaced | filled)]
@@ -84,7 +90,7 @@ def touched_parts(rows: DataFrame, part: Column) -> set[str]:
 
 
 def merge_into(spark: SparkSession, path: str, schema: T.StructType, new_rows: DataFrame,
-               part: Column, resolve: Callable[[DataFrame], DataFrame]) -> None:
+               part: Column, resolve: Callable[[DataFrame], DataFrame], label: str = "", few_files: bool = False) -> None:
     """Merge ``new_rows`` into the table at ``path`` with the ``resolve`` rule.
 
     ``resolve`` maps the stored and new rows of the touched partitions to the
@@ -96,6 +102,18 @@ def merge_into(spark: SparkSession, path: str, schema: T.StructType, new_rows: D
     try:
         touched = touched_parts(new_rows, part)
         stored = read_store(spark, path, schema, touched.__contains__)
-        replace_parts(spark, path, resolve(stored.unionByName(new_rows)).select(*schema.fieldNames()), part, touched)
+        replace_parts(spark, path, resolve(stored.unionByName(new_rows)).select(*schema.fieldNames()), part, touched, label, few_files)
     finally:
         new_rows.unpersist()
+
+
+def add_batch(spark: SparkSession, path: str, schema: T.StructType, new_rows: DataFrame, part: Column, batch_id: int) -> None:
+    """Add a stream's batch to the table at ``path``, repeated rows included.
+
+    A stream that stopped right after an update sends the same batch again.
+    The update's name holds the batch, so it is recognised and added once.
+    """
+    label = f"batch-{batch_id}-"
+    if any(entry["update"].startswith(label) for entry in _newest(spark, path).values()):
+        return
+    merge_into(spark, path, schema, new_rows, part, lambda rows: rows, label, few_files=True)

@@ -108,3 +108,18 @@ def test_history_backfill_rows(spark, data_root, which):
            for r in history.backfill_rows(classified).collect()}
     want = {(c, EPOCH + dt.timedelta(milliseconds=ms)): (v[1], v[2]) for (c, ms), v in best.items()}
     assert got == want
+
+
+def test_field_types_by_month(spark):
+    """Made-up responses, some of them damaged on purpose."""
+    bodies = [(1, 200, '{"a":{"usd":1,"usd":"2","Usd ":true,"usd_market_cap":null},"b":5,"c":"{\\"usd\\":1}"}'),
+              (1, 200, '{"a":{"usd":1e-9,"usd_market_cap":{"x":1,"x":2},"usd_24h_vol":[],"last_updated_at":12,"\\ud800":0}}'),
+              (2, 200, '{"a":{"usd":1}} left over'), (2, 500, '{"a":{"usd":1}}'), (2, 504, None), (2, 200, "{}")]
+    payloads = spark.createDataFrame([(i, dt.datetime(2024, month, 9), status, body) for i, (month, status, body) in enumerate(bodies)],
+                                     "payload_id long, fetched_at timestamp_ntz, http_status int, body string")
+    got = snapshots.field_types(snapshots.classify_snapshots(payloads)).collect()
+    assert {row["month"] for row in got} == {dt.date(2024, 1, 1)}
+    assert {(row["field"], row["json_type"]): row["n_values"] for row in got} == {
+        ("usd", "string"): 1, ("Usd ", "boolean"): 1, ("usd_market_cap", "null"): 1, ("usd_24h_vol", "absent"): 1,
+        ("last_updated_at", "absent"): 1, ("usd", "number"): 1, ("usd_market_cap", "object"): 1, ("usd_24h_vol", "array"): 1,
+        ("last_updated_at", "number"): 1, ("?", "number"): 1}

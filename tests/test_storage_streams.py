@@ -13,6 +13,7 @@ from quotelake.operators import gold as gold_ops
 from quotelake.operators import silver as silver_ops
 from quotelake.plans import layers, merges
 from quotelake.sources import bronze, keyed_store, store
+from quotelake.streaming import compaction
 from quotelake.streaming import gold as gold_stream
 from quotelake.streaming import ingest as ingest_stream
 from quotelake.streaming import monitors
@@ -329,3 +330,30 @@ def test_gold_stream_recovers_from_a_stop_before_gold_and_follows_as_of(spark, s
     assert {row["coin_id"] for row in got.collect()} == {"old", "new", "live"}
     later = gold_stream.incremental_gold(spark, history, landing, out, as_of + dt.timedelta(days=3))
     assert {row["coin_id"] for row in later.collect()} == {"new", "live"}
+
+
+def test_compaction_takes_each_landed_file_once(spark, scratch):
+    early = [("aaa", 1.0, 2.0, 3.0, 0, 2024, 1, 2, hour) for hour in (1, 1, 2, 3)]
+    late = [("aaa", 5.0, 2.0, 3.0, 7, 2024, 1, 2, 2), ("", None, None, None, 8, 2024, 1, 10, 0)]
+
+    def land_rows(rows):
+        for row in rows:
+            spark.createDataFrame([row], LIVE_SCHEMA).write.mode("append").partitionBy("year", "month", "day", "hour").parquet(f"{scratch}/landing")
+
+    def stored(**days):
+        return sorted(map(tuple, compaction.read_compacted(spark, f"{scratch}/out", **days).collect()))
+
+    land_rows(early)
+    compaction.compact_live(spark, f"{scratch}/landing", f"{scratch}/out")
+    assert stored() == early
+    land_rows(late)
+    for _ in range(2):
+        compaction.compact_live(spark, f"{scratch}/landing", f"{scratch}/out")
+        assert stored() == sorted(early + late)
+    # A stream that stopped before noting its last batch sends that batch again.
+    again = spark.createDataFrame(late, LIVE_SCHEMA)
+    keyed_store.add_batch(spark, f"{scratch}/out/quotes", compaction.QUOTES, again, compaction.ingest_day(), 1)
+    assert stored() == sorted(early + late)
+    assert stored(since=dt.date(2024, 1, 3)) == late[1:]
+    files = compaction.read_compacted(spark, f"{scratch}/out", until=dt.date(2024, 1, 2)).inputFiles()
+    assert len(files) < len(early) and all("part=2024-01-02" in name for name in files)
