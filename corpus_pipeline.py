@@ -18,14 +18,15 @@ from quotelake.llm.lsh_forest import near_duplicates
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.queries import REST, TOKENIZER, WEIGHTS
-from quotelake.llm.tables import stored
+from quotelake.llm.tables import keeping_columns, stored
 from quotelake.session import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, and name it where it was missing."""
-    found = identify_languages(docs, learn_dictionaries(docs)).where("NOT rejected")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    dictionaries = learn_dictionaries(docs)
+    return keeping_columns(docs, lambda rows: identify_languages(rows, dictionaries).where("NOT rejected")
+                           .withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def no_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def no_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and thin out sources to their target shares, in random order."""
-    return mix_sources(docs, WEIGHTS, REST).select(docs.columns)
+    return keeping_columns(docs, lambda rows: mix_sources(rows, WEIGHTS, REST))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

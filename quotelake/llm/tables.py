@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.session import new_work_dir
@@ -23,6 +24,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)`` with the columns of ``docs`` alone, as they were.
+
+    Columns other than a document's own pass through under other names, so they
+    can't clash with those that ``step`` adds.
+    """
+    own = ("doc_id", "text", "lang", "source")
+    names = {name: name if name in own else f"passed_{at}" for at, name in enumerate(docs.columns)}
+    return step(docs.withColumnsRenamed(names)).select(*[F.col(new).alias(name) for name, new in names.items()])
+
+
 def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
                text: str = "text", slice_bytes: int = 4_000_000) -> DataFrame:
     """Apply ``work`` to slices of rows that hold about ``slice_bytes`` of text each.

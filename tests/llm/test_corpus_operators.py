@@ -9,6 +9,7 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotelake.llm import (archives, chunk_recipes, components, isolation_forest, language, lsh_forest, mixing, packing,
@@ -147,7 +148,6 @@ def test_token_ids_equal_the_tokenizer(text):
 
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000])
 def test_the_permutation_hits_every_place(spark, total):
-    from pyspark.sql import functions as F
     places = spark.range(total).select(shuffling.permuted(F.col("id"), F.lit(total), 3)).collect()
     assert sorted(row[0] for row in places) == list(range(total))
 
@@ -217,12 +217,18 @@ def test_archives_round_trip(spark, scratch):
 
 
 def test_pipeline_stages_keep_columns_and_good_documents(spark, docs):
-    docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
+    docs = docs.withColumns({"copy": F.lit("own"), "_rate": F.lit("own")})
     for name, stage in corpus_pipeline.STAGES:
         after = stage(spark, docs, "").cache()
         if name != "packing":
             assert after.columns == docs.columns
+            assert after.where("score <> 'x' OR kept <> 'y' OR copy <> 'own' OR _rate <> 'own'").count() == 0
         if name == "near copies":
             assert after.where("doc_id < 120").count() == 120
         docs = after
     assert docs.count() > 0
+
+
+def test_pipeline_stages_take_an_empty_table(spark, nothing):
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, "").count() == 0
