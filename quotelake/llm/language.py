@@ -3,6 +3,10 @@
 Each language has a dictionary of sample text.  A document is compressed with
 every dictionary in turn, and the language whose dictionary leaves the fewest
 bytes wins.  A narrow win is no decision, and the document is rejected.
+
+A longer dictionary saves more bytes, so languages are compared at equal length.
+One with little sample text doesn't shorten the others: it meets the best of them
+in a match of its own, for which the other dictionary is cut to its length.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ SAMPLES = 96            # texts in a language's dictionary
 SAMPLE_CHARS = 2_000    # characters taken from each of them
 BLOCK = 8_192           # bytes compressed at a time, so that a long text can't become its own dictionary
 MARGIN = 0.005          # least share of bytes saved over the runner-up
+FAIR = 4                # a language with less than one part in FAIR of the longest sample is scarce
+SCARCE_MARGIN = 0.05    # least share of bytes that a scarce language must save; short samples differ by chance
 FORMAT = {"window_log": 18, "hash_log": 17, "chain_log": 17, "search_log": 3, "min_match": 3,
           "strategy": zstandard.STRATEGY_GREEDY, "write_content_size": False, "write_dict_id": False}
 UNKNOWN = "und"
@@ -31,9 +37,10 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
 
     Takes the ``SAMPLES`` distinct texts with the lowest hashes of each
     language, so at most ``SAMPLES * SAMPLE_CHARS`` characters of a language
-    reach the driver, however large the table is.  All dictionaries are cut to
-    the length of the shortest, since a longer one would save more bytes.  Rows
-    without text or language teach nothing.
+    reach the driver, however large the table is.  Dictionaries are cut to one
+    length, that of the shortest with at least one part in ``FAIR`` of the
+    longest sample.  Scarcer languages keep shorter ones, cut to a power of two
+    so that few lengths occur.  Rows without text or language teach nothing.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text",
                                                                              F.xxhash64("text").alias("mark"))
@@ -47,8 +54,10 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     for row in sorted(rows):
         texts.setdefault(row["lang"], []).append(row["text"])
     joined = {lang: "\n".join(parts).lower().encode() for lang, parts in texts.items()}
-    length = min(map(len, joined.values()), default=0)
-    return {lang: content[:length] for lang, content in joined.items()}
+    longest = max(map(len, joined.values()), default=0)
+    length = min((len(content) for content in joined.values() if FAIR * len(content) >= longest), default=0)
+    return {lang: content[:length if FAIR * len(content) >= longest else 1 << len(content).bit_length() - 1]
+            for lang, content in joined.items() if content}
 
 
 @cache
@@ -60,14 +69,27 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def identify(text: str | None, dictionaries: dict[str, bytes]) -> tuple[str, float]:
-    """The best language of a whole text, and the share of bytes it saves over the runner-up."""
+    """The best language of a whole text, and the share of bytes it saves over the runner-up.
+
+    Dictionaries shorter than the longest belong to scarce languages.
+    """
     if not text or not dictionaries or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     data = text.lower().encode()
     blocks = [data[at:at + BLOCK] for at in range(0, len(data), BLOCK)]
-    sizes = sorted((sum(len(_compressor(words).compress(block)) for block in blocks), lang)
-                   for lang, words in dictionaries.items())
-    return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
+
+    def size(words: bytes) -> int:
+        return sum(len(_compressor(words).compress(block)) for block in blocks)
+
+    longest = max(map(len, dictionaries.values()))
+    sizes = sorted((size(words), lang) for lang, words in dictionaries.items() if len(words) == longest)
+    best = sizes[0][1]
+    scarce = {lang: words for lang, words in dictionaries.items() if len(words) < longest}
+    rivals = {length: size(dictionaries[best][:length]) for length in set(map(len, scarce.values()))}
+    ratio, lang = min(((size(words) / rivals[len(words)], lang) for lang, words in scarce.items()), default=(1.0, best))
+    if 1 - ratio >= SCARCE_MARGIN:
+        return lang, 1 - ratio
+    return best, 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MARGIN) -> DataFrame:

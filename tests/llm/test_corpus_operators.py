@@ -111,6 +111,21 @@ def test_languages_of_unseen_documents(docs, nothing):
     assert language.identify_languages(docs, {}).where("NOT rejected").count() == 0
 
 
+def test_scarce_languages_leave_the_others_whole(spark, docs):
+    """One label is mistyped on a short text, one has an empty text, and one language has a single longer text."""
+    rng = random.Random(3)
+    finnish = "ja talo vesi kivi aamu joki vihreä kävelee paperi valo alla yö metsä lumi".split()
+    one, other = (" ".join(rng.choice(finnish) + rng.choice(["", "ssa", "lla", "n"]) for _ in range(300)) for _ in range(2))
+    few = spark.createDataFrame([("the river", "En"), ("", "xx"), (one, "fi")], "text string, lang string")
+    common = docs.where("doc_id % 2 = 0 AND doc_id < 120").select("text", "lang")
+    more = common.union(common.selectExpr("reverse(text)", "lang"))
+    seen = language.learn_dictionaries(more.union(few))
+    assert {lang: seen[lang] for lang in ("de", "en")} == language.learn_dictionaries(more)
+    found = language.identify_languages(docs, seen).where("doc_id % 2 = 1 AND doc_id < 120").collect()
+    assert sum(row["lang"] == row["lang_pred"] and not row["rejected"] for row in found) >= 0.95 * len(found)
+    assert language.identify(other, seen)[0] == "fi"
+
+
 def test_rule_statistics_and_forest(spark, docs, nothing):
     labels = spark.createDataFrame([(i, 1) for i in range(0, 110, 2)], "doc_id long, quality int")
     got = {row["doc_id"]: row for row in isolation_forest.filter_by_rules(docs, labels).collect()}
