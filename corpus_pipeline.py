@@ -17,7 +17,7 @@ from quotelake.llm.language import identify_languages, learn_dictionaries
 from quotelake.llm.lsh_forest import near_duplicates
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.packing import pack_documents
-from quotelake.llm.queries import REST, TOKENIZER, WEIGHTS
+from quotelake.llm.queries import EPOCHS, TOKENIZER
 from quotelake.llm.tables import keeping_columns, stored
 from quotelake.session import table_path
 
@@ -40,8 +40,8 @@ def no_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and thin out sources to their target shares, in random order."""
-    return keeping_columns(docs, lambda rows: mix_sources(rows, WEIGHTS, REST))
+    """Repeat sources, large ones less often, in random order."""
+    return keeping_columns(docs, lambda rows: mix_sources(rows, epochs=EPOCHS))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from quotelake.session import new_work_dir, table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 24
-# Shares of the text that the mixed corpus should have; the largest source by far is held to a quarter.
-WEIGHTS, REST = {"src0": 1.0}, 3.0
+EPOCHS = 4.0    # mean number of times the mixed corpus repeats the text; of sources of one size, 2 % of documents are left out
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,5 +78,5 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus in random order, its sources repeated or thinned to their target shares."""
-    return mixing.mix_sources(_read(spark, data_dir, "documents"), WEIGHTS, REST)
+    """The corpus in random order, each source weighted by the square root of its size."""
+    return mixing.mix_sources(_read(spark, data_dir, "documents"), epochs=EPOCHS)

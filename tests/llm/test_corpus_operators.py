@@ -189,6 +189,16 @@ def test_mixing_reaches_the_target_shares(spark, nothing):
     assert mixing.mix_sources(nothing, {"a": 1}).count() == 0
 
 
+def test_mixing_weighs_every_source_by_its_size(spark):
+    """One source of any name has nine times the text of each other; another has no name."""
+    docs = spark.range(6500).selectExpr("id AS doc_id", "repeat('x', 50) AS text",
+                                        "CASE WHEN id < 4500 THEN 'hot' WHEN id < 5000 THEN 'src0' WHEN id < 5500 THEN 'b' WHEN id < 6000 THEN 'c' END AS source")
+    got = mixing.mix_sources(docs, epochs=queries.EPOCHS).toPandas()
+    shares = got.source.fillna("none").value_counts(normalize=True)
+    assert abs(shares["hot"] - 3 / 7) < 0.03 and all(abs(shares[name] - 1 / 7) < 0.02 for name in ("src0", "b", "c", "none"))
+    assert mixing.mix_sources(docs.where("doc_id >= 4500"), epochs=queries.EPOCHS).select("doc_id").distinct().count() > 0.96 * 2000
+
+
 def test_classifier_learns_from_rules_alone(spark, docs, nothing):
     junk = docs.where("doc_id < 40").selectExpr("doc_id + 1000 AS doc_id", "replace(text, ' ', '&&& #') AS text")
     got = weak_labels.classify_quality(docs.where("doc_id < 120").select("doc_id", "text").union(junk)).toPandas()
