@@ -8,6 +8,7 @@ import re
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,19 @@ def test_near_duplicates_equal_brute_force(docs, rows, nothing):
     assert lsh_forest.near_duplicates(nothing).count() == 0
 
 
+def test_similar_signatures_share_a_whole_prefix_in_some_order():
+    """Crowded regions are divided down to whole prefixes, so these must find the pairs of a table of any size."""
+    rng = np.random.default_rng(4)
+    one = rng.integers(0, 1 << 16, (20_000, lsh_forest.POSITIONS), dtype=np.uint16)
+    other = np.where(rng.random(one.shape) < 0.8, one, ~one)
+    met = np.zeros(len(one), bool)
+    batches = [[pa.record_batch([pa.array(range(len(rows))), pa.array([row.tobytes() for row in rows])], ["node", "signature"])]
+               for rows in (one, other)]
+    for a, b in zip(*map(lsh_forest._sorted_keys, batches)):
+        met |= (a["high"].to_numpy() == b["high"].to_numpy()) & (a["low"].to_numpy() == b["low"].to_numpy())
+    assert (~met).sum() <= 2
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     got = {row["node"]: row["root"] for row in components.components(links).collect()}
