@@ -2,8 +2,8 @@
 
 Each text, white space removed, is cut where its own bytes say so, and every
 chunk is named by its SHA-256.  A document is then the ordered list of its chunk
-names, 32 bytes for some 4,000 of text, and documents are compared by these
-lists.  Texts themselves are read where they lie and never shuffled to find copies.
+names, 32 bytes for some 4,000 of text.  Equal texts have equal lists, and the
+SHA-256 of the whole text tells which are equal.  Texts themselves are read where they lie and never shuffled to find copies.
 """
 
 from __future__ import annotations
