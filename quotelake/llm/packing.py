@@ -28,6 +28,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]    # bytes that stand for themselves in a vocabulary file
 
 
+@cache
+def load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 @cache
 def load_encoder(path: str) -> tiktoken.Encoding:
     """An encoder with the ids of a byte-level BPE file of the ``tokenizers`` library.
@@ -35,7 +40,7 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     It gives the ids that ``Tokenizer.encode`` gives without added special
     tokens, in a quarter of the time.
     """
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = load_tokenizer(path)
     special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
     hidden = [byte for byte in range(256) if byte not in PRINTED]
     letters = {chr(byte): byte for byte in PRINTED} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
@@ -46,7 +51,11 @@ def load_encoder(path: str) -> tiktoken.Encoding:
 
 def encode(text: str | None, encoder: tiktoken.Encoding) -> np.ndarray:
     """The ids of a whole text and :data:`END`, as little-endian 32-bit integers."""
-    return np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u4")
+    try:
+        ids = encoder.encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # the pattern search gives up on about a million spaces in a row
+        ids = load_tokenizer(encoder.name).encode(text, add_special_tokens=False).ids
+    return np.append(ids, END).astype("<u4")
 
 
 class Packer:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import archives, chunk_recipes, isolation_forest, language, lsh_forest, mixing, packing, shuffling, weak_labels
+from quotelake.llm import archives, centroids, chunk_recipes, isolation_forest, language, lsh_forest, mixing, packing, shuffling, weak_labels
 from quotelake.session import new_work_dir, table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -80,3 +80,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus in random order, each source weighted by the square root of its size."""
     return mixing.mix_sources(_read(spark, data_dir, "documents"), epochs=EPOCHS)
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, with every vector's distance from its centroid."""
+    return centroids.cluster_vectors(_read(spark, data_dir, "embeddings")).drop("centroid")
