@@ -168,7 +168,8 @@ def test_every_token_is_packed_once(docs, rows, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a  b", "a\n\n b", "a\x1c b", "x   \n  y", "  ", "　é 　 b <|endoftext|> ok", "don't  'll\t\tz", "a" * 3000])
+@pytest.mark.parametrize("text", ["a  b", "a\n\n b", "a\x1c b", "x   \n  y", "  ", "　é 　 b <|endoftext|> ok", "don't  'll\t\tz", "a" * 3000,
+                                  pytest.param(" " * 2_000_000 + "word", id="very long white space")])
 def test_token_ids_equal_the_tokenizer(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
     want = packing.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
@@ -201,6 +202,8 @@ def test_mixing_reaches_the_target_shares(spark, nothing):
     assert abs((counts == 6).mean() - math.exp(-6) * 6 ** 6 / 720) < 0.04 and abs(counts.var() - 6) < 1
     assert got.doc_id.tolist() == mixing.mix_sources(docs.repartition(3), {"a": 2, "b": 1, "absent": 5}, rest=1, epochs=2).toPandas().doc_id.tolist()
     assert mixing.mix_sources(nothing, {"a": 1}).count() == 0
+    named = docs.selectExpr("*", *[f"'own' AS {name}" for name in ("group", "hash", "count", "block", "task", "doc", "place")])
+    assert mixing.mix_sources(named).columns == [*named.columns, "copy"]
 
 
 def test_mixing_weighs_every_source_by_its_size(spark):
