@@ -1,9 +1,11 @@
 """``JOBS`` names every batch and streaming job for the command-line runner (``python -m quotelake``)."""
 
 from quotelake.plans import audits, dashboard, ingest, layers, merges, series
+from quotelake.streaming import dedup as _dedup
 from quotelake.streaming import gold as _gold_stream
 from quotelake.streaming import ingest as _ingest_stream
 from quotelake.streaming import monitors as _monitors
+from quotelake.streaming import silence as _silence
 
 JOBS = {
     name: getattr(module, name)
@@ -18,9 +20,10 @@ JOBS = {
                   "history_payload_status", "history_points", "history_backfill", "history_cap_orphans",
                   "history_chunk_overlap", "extract_profile", "extract_preview", "backfill_ranges",
                   "backfill_retry_plan", "payload_failure_summary", "payload_status", "cap_lookup",
-                  "bronze_live_repair", "payload_schema_drift")),
+                  "bronze_live_repair", "payload_schema_drift", "outage_sessions")),
         (series, ("hourly_price_grid", "price_change_24h", "asset_volatility", "return_correlations",
-                  "dominance_history")),
+                  "dominance_history", "ewma_volatility", "range_quantiles", "candle_rollups", "price_regimes",
+                  "similar_weeks", "asset_tree")),
         (audits, ("duplicate_row_report", "unknown_assets", "ingest_partition_summary", "live_key_ties",
                   "default_zero_quotes", "late_quotes", "hourly_coverage_gaps", "stale_assets",
                   "silver_source_mix", "source_overlap_conflicts", "near_duplicate_instants",
@@ -29,6 +32,8 @@ JOBS = {
         (merges, ("silver_upsert", "gold_partial_rebuild_plan")),
         (_ingest_stream, ("snapshot_ingest_stream", "history_ingest_stream")),
         (_monitors, ("live_latest_stream", "payload_status_stream")),
+        (_silence, ("silent_asset_stream",)),
+        (_dedup, ("live_dedup_stream",)),
         (_gold_stream, ("gold_incremental_stream",)),
     )
     for name in names

@@ -36,8 +36,9 @@ EMPTY = "empty"
 PRICES = "prices"
 MARKET_CAPS = "market_caps"
 
-# Pairs are first read as text, so that an element that is no pair is still counted.
-_BODY_SCHEMA = "struct<prices array<string>, market_caps array<string>>"
+_BODY_SCHEMA = "struct<prices array<array<string>>, market_caps array<array<string>>>"
+# One element that is no pair makes its whole series NULL above; read as text, each element stands for itself.
+_TEXT_SCHEMA = "struct<prices array<string>, market_caps array<string>>"
 _OBJECT = r"^\s*\{"
 _EMPTY_OBJECT = r"^\s*\{\s*\}\s*$"
 
@@ -48,7 +49,10 @@ def _array_size(c: Column) -> Column:
 
 def classify_history(payloads: DataFrame) -> DataFrame:
     """Add ``status``, ``n_prices`` and ``n_caps`` (NULL unless ``ok``), and the parsed body."""
-    parsed, strict = F.col("_parsed"), F.col("_strict")
+    parsed, strict, text = F.col("_parsed"), F.col("_strict"), F.col("_text")
+    incomplete = strict["body"][PRICES].isNull() | strict["body"][MARKET_CAPS].isNull()
+    series = [F.coalesce(strict["body"][name], F.transform(text[name], lambda pair: F.from_json(pair, "array<string>"))).alias(name)
+              for name in (PRICES, MARKET_CAPS)]
     # A series that isn't an array and one that holds invalid text both come back NULL; a plainer parse tells them apart.
     unclear = parsed[PRICES].isNull() | parsed[MARKET_CAPS].isNull()
     readable = F.when(unclear, strict_json(F.col("body"), "map<string,string>")["body"].isNotNull()).otherwise(F.lit(True))
@@ -59,11 +63,12 @@ def classify_history(payloads: DataFrame) -> DataFrame:
               .otherwise(F.lit(OK)))
     is_ok = F.col("status") == F.lit(OK)
     return (payloads.withColumn("_strict", strict_json(F.col("body"), _BODY_SCHEMA))
-            .withColumn("_parsed", strict["body"])
+            .withColumn("_text", F.when(incomplete, strict_json(F.col("body"), _TEXT_SCHEMA)["body"]))
+            .withColumn("_parsed", F.struct(*series))
             .withColumn("status", status)
             .withColumn("n_prices", F.when(is_ok, _array_size(parsed[PRICES])))
             .withColumn("n_caps", F.when(is_ok, _array_size(parsed[MARKET_CAPS])))
-            .drop("_strict"))
+            .drop("_strict", "_text"))
 
 
 def status_report(classified: DataFrame) -> DataFrame:
@@ -77,8 +82,7 @@ def _pairs(ok: DataFrame, series_names=(PRICES, MARKET_CAPS)) -> DataFrame:
                        for name in series_names])
     per_series = ok.select("payload_id", "coin_id", "chunk_no", F.explode(arrays).alias("s"))
     exploded = per_series.select("payload_id", "coin_id", "chunk_no", F.col("s.series").alias("series"),
-                                 F.posexplode(F.col("s.pairs")).alias("pos", "text"))
-    exploded = exploded.withColumn("pair", F.from_json("text", "array<string>"))
+                                 F.posexplode(F.col("s.pairs")).alias("pos", "pair"))
     ts_ms = number(F.get(F.col("pair"), 0)).try_cast("long")
     return exploded.select(
         "payload_id", "coin_id", "chunk_no", "series",

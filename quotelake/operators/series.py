@@ -123,3 +123,50 @@ def dominance(silver: DataFrame, first, last, days: int = 7) -> DataFrame:
     return latest.select(epoch_seconds_to_ts(F.col("end") * 86_400).alias("day_end"), "coin_id", "market_cap",
                          (F.col("market_cap") / F.sum("market_cap").over(at_end) * 100).alias("share_pct"),
                          F.rank().over(at_end.orderBy(F.col("market_cap").desc())).alias("cap_rank"))
+
+
+def ewma_volatility(silver: DataFrame, keep: float = 0.94, block: int = 168) -> DataFrame:
+    """Hourly returns in percent, and their variance with weights that fade by ``keep`` from one return to the next.
+
+    An asset's returns are cut into blocks of ``block`` hours.  Inside a block
+    the fading sum has a closed form, a running sum of returns scaled up by
+    their age.  A block then acts on the variance before it by one factor and
+    one summand; chaining these, one pair per block, gives every block its start.
+    """
+    returns = (_returns(silver, HOUR).where("change IS NOT NULL")
+               .select("coin_id", "number", (F.col("change") * 100).alias("return_pct"), F.floor(F.col("number") / block).alias("block")))
+    inside = Window.partitionBy("coin_id", "block").orderBy("number")
+    rows = returns.withColumn("at", F.row_number().over(inside))
+    scaled = F.col("return_pct") * F.col("return_pct") * (1 - keep) * F.pow(F.lit(keep), -F.col("at"))
+    rows = rows.withColumn("own", F.sum(scaled).over(inside) * F.pow(F.lit(keep), F.col("at")))
+
+    blocks = rows.groupBy("coin_id", "block").agg(F.max(F.struct("at", "own")).alias("end"), F.min(F.struct("at", "return_pct")).alias("start"))
+    in_order = Window.partitionBy("coin_id").orderBy("block")
+    before = F.collect_list(F.struct(F.pow(F.lit(keep), F.col("end.at")).alias("factor"), F.col("end.own").alias("own"))).over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # As if the first squared return had also been the variance before it, which leaves it as the first variance.
+    opening = F.first("start.return_pct").over(in_order)
+    carried = F.aggregate(before, opening * opening, lambda variance, part: variance * part["factor"] + part["own"])
+    variance = F.col("own") + F.col("carried") * F.pow(F.lit(keep), F.col("at"))
+    return (rows.join(blocks.select("coin_id", "block", carried.alias("carried")), ["coin_id", "block"])
+            .select("coin_id", epoch_seconds_to_ts(F.col("number") * 3600).alias("hour"), "return_pct", variance.alias("ewma_variance"),
+                    F.sqrt(variance).alias("ewma_volatility")))
+
+
+def candles(silver: DataFrame) -> DataFrame:
+    """Open, high, low and close of every local hour, day, week (from Monday) and month of each asset.
+
+    Observations are reduced to hours once; the longer periods are put together
+    from hours.
+    """
+    hours = (priced(silver).groupBy("coin_id", _number(F.col("at") + SHIFT, HOUR).alias("hour"))
+             .agg(F.min(F.struct("at", "price")).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+                  F.max(F.struct("at", "price")).alias("close"), F.count("*").alias("n_rows")))
+    day = F.floor(F.col("hour") / 24)
+    starts = {"hour": epoch_seconds_to_ts(F.col("hour") * 3600), "day": epoch_seconds_to_ts(day * 86_400),
+              "week": epoch_seconds_to_ts((day - F.pmod(day + 3, F.lit(7))) * 86_400),  # day 0 was a Thursday
+              "month": F.trunc(F.date_from_unix_date(day.cast("int")), "month").cast("timestamp_ntz")}
+    periods = F.explode(F.array(*[F.struct(F.lit(grain).alias("grain"), start.alias("start")) for grain, start in starts.items()]))
+    return (hours.withColumn("period", periods).groupBy("coin_id", "period.grain", F.col("period.start").alias("period_start"))
+            .agg(F.min("open")["price"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.max("close")["price"].alias("close"), F.sum("n_rows").alias("n_rows")))

@@ -51,10 +51,13 @@ def strict_json(body: Column, schema: str) -> Column:
     """``body`` parsed as ``schema`` in field ``body``; field ``valid`` is 1 only for valid JSON.
 
     The body is parsed as one field with another after it.  That one is only
-    reached if nothing is cut off or left over before it.
+    reached if nothing is cut off before it.  Text left over after the body's
+    value could pass as further fields, so the body must also be the only
+    element of an array; no such text fits both places.
     """
-    return F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"valid":1}')), f"body {schema}, valid int",
-                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"valid":1}')), f"body {schema}, valid int",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, parsed)
 
 
 def _if_valid(parsed: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import history as hist_ops
+from quotelake.operators import outages
 from quotelake.operators import planning
 from quotelake.operators import quality
 from quotelake.operators import snapshots as snap_ops
@@ -100,6 +101,11 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap_ops.field_types(snap_ops.classify_snapshots(tables.snapshot_payloads(spark, data_dir)))
 
 
+def outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of live ingest: how long responses kept failing, why, and what still got through."""
+    return outages.outages(snap_ops.classify_snapshots(tables.snapshot_payloads(spark, data_dir)))
+
+
 def history_payload_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and series sizes of every history range response."""
     return hist_ops.status_report(hist_ops.classify_history(tables.history_payloads(spark, data_dir)))

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from quotelake.operators import history, snapshots
+from quotelake.operators import history, quality, snapshots
 from quotelake.sources import tables
 
 METRICS = ["usd", "usd_market_cap", "usd_24h_vol", "last_updated_at"]
@@ -123,3 +123,40 @@ def test_field_types_by_month(spark):
         ("usd", "string"): 1, ("Usd ", "boolean"): 1, ("usd_market_cap", "null"): 1, ("usd_24h_vol", "absent"): 1,
         ("last_updated_at", "absent"): 1, ("usd", "number"): 1, ("usd_market_cap", "object"): 1, ("usd_24h_vol", "array"): 1,
         ("last_updated_at", "number"): 1, ("?", "number"): 1}
+
+
+# Made up, each damaged on purpose: what follows the object could pass for further JSON.
+LEFT_OVER = [',"b":2', ',"valid":1}x', ', {}', ']x', '}', ' x', ',"valid":1', '],[1']
+
+
+def test_text_after_the_object_is_malformed(spark):
+    bodies = ['{"a":{"usd":1}}' + rest for rest in LEFT_OVER] + ['{"a":{"usd":1}}', ' {"a":{"usd":1}}\n']
+    live = spark.createDataFrame([(i, dt.datetime(2024, 1, 9), 200, body) for i, body in enumerate(bodies)],
+                                 "payload_id long, fetched_at timestamp_ntz, http_status int, body string")
+    classified = snapshots.classify_snapshots(live)
+    want = ["malformed"] * len(LEFT_OVER) + ["ok", "ok"]
+    assert [row.status for row in classified.orderBy("payload_id").collect()] == want
+    assert snapshots.field_types(classified).where("field = 'usd'").first()["n_values"] == 2
+    ranges = spark.createDataFrame([(i, "a", 0, 200, '{"prices":[[1,2]]}' + body[15:]) for i, body in enumerate(bodies[:-1])],
+                                   "payload_id long, coin_id string, chunk_no int, http_status int, body string")
+    assert [row.status for row in history.classify_history(ranges).orderBy("payload_id").collect()] == want[:-1]
+
+
+def test_caps_join_prices_of_the_same_response_and_instant(spark):
+    """Made-up series with stray elements, repeated instants and a cap without a price."""
+    bodies = ['{"prices":[[1000,5],7,[2000,"6.5"],[2000,8],null],"market_caps":[[1000,50],[1000,51],[3000,9],{"x":1}]}',
+              '{"prices":[[1000,1]],"market_caps":[[2000,2]]}', '{"prices":[[1000,3]]}']
+    ranges = spark.createDataFrame([(i, "a", i, 200, body) for i, body in enumerate(bodies)],
+                                   "payload_id long, coin_id string, chunk_no int, http_status int, body string")
+    classified = history.classify_history(ranges)
+    assert [(r.n_prices, r.n_caps) for r in classified.orderBy("payload_id").collect()] == [(5, 4), (1, 1), (1, 0)]
+    got = history.attach_caps(history.price_points(classified), history.cap_points(classified))
+    assert {(r.payload_id, r.pos): (r.ts_ms, r.value, r.market_cap) for r in got.collect()} == {
+        (0, 0): (1000, 5.0, 51.0), (0, 1): (None, None, None), (0, 2): (2000, 6.5, None), (0, 3): (2000, 8.0, None), (0, 4): (None, None, None),
+        (1, 0): (1000, 1.0, None), (2, 0): (1000, 3.0, None)}
+
+
+def test_profile_counts_rows_and_columns(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", None), (None, None)], "coin_id string, price double")
+    assert [tuple(row) for row in quality.profile(rows).collect()] == [(3, 2)]
+    assert [tuple(row) for row in quality.profile(rows.limit(0)).collect()] == [(0, 2)]

@@ -1,12 +1,13 @@
 """Price series and risk measures against plain loops over small rows made up for the tests."""
 
 import datetime as dt
+import math
 import random
 import statistics
 
 import pytest
 
-from quotelake.operators import series
+from quotelake.operators import series, summaries
 
 SCHEMA = "coin_id string, price double, market_cap double, observed_at timestamp_ntz, data_source string"
 HOUR, DAY = dt.timedelta(hours=1), dt.timedelta(days=1)
@@ -105,3 +106,51 @@ def test_dominance(silver, rows):
             want[end, coin] = (cap, pytest.approx(cap / sum(caps.values()) * 100), rank)
     got = {(r.day_end, r.coin_id): (r.market_cap, r.share_pct, r.cap_rank) for r in series.dominance(silver, START + DAY, END).collect()}
     assert got == want
+
+
+def test_ewma_volatility(silver, prices):
+    got = {(r.coin_id, (r.hour - dt.datetime(1970, 1, 1)) // HOUR): r for r in series.ewma_volatility(silver, block=5).collect()}
+    for coin, seen in prices.items():
+        last, variance = closes(seen, HOUR), None
+        for n in sorted(last):
+            if n - 1 in last:
+                change = (last[n] / last[n - 1] - 1) * 100
+                variance = change ** 2 if variance is None else 0.94 * variance + 0.06 * change ** 2
+                r = got.pop((coin, n))
+                assert (r.return_pct, r.ewma_variance, r.ewma_volatility) == pytest.approx((change, variance, math.sqrt(variance)), rel=1e-11)
+    assert not got
+
+
+def test_candles(silver, prices):
+    def start(at, grain):
+        day = at.replace(hour=0, minute=0, second=0, microsecond=0)
+        return {"hour": day + at.hour * HOUR, "day": day, "week": day - at.weekday() * DAY, "month": day.replace(day=1)}[grain]
+    want = {}
+    for coin, seen in prices.items():
+        for grain in ("hour", "day", "week", "month"):
+            for at, price in seen:
+                want.setdefault((coin, grain, start(at + HOUR, grain)), []).append(price)
+    got = {(r.coin_id, r.grain, r.period_start): (r.open, r.high, r.low, r.close, r.n_rows) for r in series.candles(silver).collect()}
+    assert got == {key: (p[0], max(p), min(p), p[-1], len(p)) for key, p in want.items()}
+
+
+def test_quantiles_of_spans_come_from_daily_summaries(spark, silver, prices, scratch):
+    many = [("many", random.Random(i).lognormvariate(0, 2), 1.0, END - i * dt.timedelta(seconds=90), "live") for i in range(1, 30_001)]
+    summaries.daily_summaries(silver.unionByName(spark.createDataFrame(many, SCHEMA))).write.parquet(f"{scratch}/days")
+    stored = spark.read.parquet(f"{scratch}/days")
+    assert stored.where("coin_id = 'many'").count() == 32
+    got = {(r.coin_id, r.days): r for r in summaries.span_quantiles(stored, END, spans=(1, 7, 40)).collect()}
+    for coin, seen in (prices | {"many": [(at, price) for _, price, _, at, _ in many]}).items():
+        for days in (1, 7, 40):
+            span = sorted(price for at, price in seen if END - days * DAY <= at < END)
+            if not span:
+                assert (coin, days) not in got
+                continue
+            r = got.pop((coin, days))
+            assert r.n == len(span)
+            for q, price in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+                ranks = [rank for rank, value in enumerate(span, 1) if value == price]
+                assert min(abs(rank - q * len(span)) for rank in ranks) <= 0.01 * len(span) + 1
+    assert not got
+    with pytest.raises(ValueError):
+        summaries.span_quantiles(stored, END + HOUR)
