@@ -74,6 +74,28 @@ def test_near_duplicates_equal_brute_force(docs, rows, nothing):
     assert lsh_forest.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_in_a_crowded_region(spark):
+    """Made-up edits of one template: more documents share their signatures' beginnings than a region compares at once."""
+    rng = random.Random(21)
+    template, sets = [f"w{i}" for i in range(120)], []
+    for number in range(3 * lsh_forest.CROWDED):
+        words = list(template)
+        for at in range(rng.randint(0, 12)) if number % 3 else range(number % 60, number % 60 + 9):
+            words[rng.randrange(120) if number % 3 else at] = f"x{rng.randint(0, 30)}"
+        sets.append((number, " ".join(words), set(zip(words, words[1:]))))
+    root = list(range(len(sets)))
+    links = [(a, b) for a, _, x in sets for b, _, y in sets[:a] if 100 * len(x & y) >= 80 * len(x | y)]
+    for _ in range(len(sets)):
+        before = list(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+        if root == before:
+            break
+    docs = spark.createDataFrame([row[:2] for row in sets], "doc_id long, text string")
+    got = {row["doc_id"]: row["component_id"] for row in lsh_forest.near_duplicates(docs, shingle_words=2).collect()}
+    assert [got[number] for number in range(len(sets))] == root and 1 < len(set(root)) < len(sets) / 2
+
+
 def test_similar_signatures_share_a_whole_prefix_in_some_order():
     """Crowded regions are divided down to whole prefixes, so these must find the pairs of a table of any size."""
     rng = np.random.default_rng(4)
