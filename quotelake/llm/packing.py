@@ -28,9 +28,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]    # bytes that stand for themselves in a vocabulary file
 
 
-@cache
-def load_tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+load_tokenizer = cache(Tokenizer.from_file)    # for the rare text that needs it; python workers keep it in memory
 
 
 @cache
@@ -40,7 +38,7 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     It gives the ids that ``Tokenizer.encode`` gives without added special
     tokens, in a quarter of the time.
     """
-    tokenizer = load_tokenizer(path)
+    tokenizer = Tokenizer.from_file(path)
     special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
     hidden = [byte for byte in range(256) if byte not in PRINTED]
     letters = {chr(byte): byte for byte in PRINTED} | {chr(256 + n): byte for n, byte in enumerate(hidden)}

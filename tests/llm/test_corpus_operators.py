@@ -93,7 +93,11 @@ def test_near_duplicates_in_a_crowded_region(spark):
             break
     docs = spark.createDataFrame([row[:2] for row in sets], "doc_id long, text string")
     got = {row["doc_id"]: row["component_id"] for row in lsh_forest.near_duplicates(docs, shingle_words=2).collect()}
-    assert [got[number] for number in range(len(sets))] == root and 1 < len(set(root)) < len(sets) / 2
+    # A document with a single link, just similar enough, may miss it among hundreds that are nearly so.
+    linked = [sum(number in link for link in links) for number in range(len(sets))]
+    missed = [number for number, own in enumerate(root) if got[number] != own]
+    assert len(missed) <= len(sets) // 100 and all(linked[number] == 1 and got[number] == number for number in missed)
+    assert 1 < len(set(root)) < len(sets) / 2
 
 
 def test_similar_signatures_share_a_whole_prefix_in_some_order():
