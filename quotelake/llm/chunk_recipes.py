@@ -1,9 +1,10 @@
 """Exact duplicates by content-defined chunk recipes.
 
-Each text, white space removed, is cut where its own bytes say so, and every
-chunk is named by its SHA-256.  A document is then the ordered list of its chunk
-names, 32 bytes for some 4,000 of text.  Equal texts have equal lists, and the
-SHA-256 of the whole text tells which are equal.  Texts themselves are read where they lie and never shuffled to find copies.
+Each text, white space removed, is cut where its own bytes say so.  Equal
+chunks, told by length and SHA-256, share one number, and a document is then
+the ordered list of its chunks' numbers: 8 bytes for some 4,000 of text.  Texts
+are equal when their lists are.  The texts themselves are read where they lie
+and never shuffled to find copies.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import map_slices, stored
+from quotelake.llm.tables import keeping_columns, map_slices, stored
 
 WHITE = b"\t\n\x0b\x0c\r "
 LEAST, MEAN_BITS, MOST = 1_024, 12, 65_536    # chunk sizes in bytes; a cut falls on one place in 2**MEAN_BITS
+CHUNKS = pa.list_(pa.struct([("digest", pa.binary()), ("length", pa.int32())]))
 
 
 def cuts(data: bytes) -> list[int]:
@@ -43,16 +45,33 @@ def cuts(data: bytes) -> list[int]:
     return ends
 
 
-def _recipes(batch: pa.RecordBatch) -> pa.RecordBatch:
-    points, names, digests = [], [], []
+def _cut_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    points, chunks, digests = [], [], []
     for text in batch.column(1).to_pylist():
         data = (text or "").encode().translate(None, WHITE)
         ends = cuts(data)
-        names.append([sha256(data[a:b]).digest() for a, b in zip([0, *ends], ends)])
+        chunks.append([{"digest": sha256(data[a:b]).digest(), "length": b - a} for a, b in zip([0, *ends], ends)])
         points.append(len(text or ""))
         digests.append(sha256(data).hexdigest())
-    return pa.record_batch([batch.column(0), pa.array(points, pa.int64()), pa.array(names, pa.list_(pa.binary())),
-                            pa.array(digests)], ["doc_id", "n_points", "recipe", "text_sha256"])
+    return pa.record_batch([batch.column(0), pa.array(points, pa.int64()), pa.array(chunks, CHUNKS), pa.array(digests)],
+                           ["doc_id", "n_points", "chunks", "text_sha256"])
+
+
+def recipes(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as the ordered list ``recipe`` of its chunks' numbers.
+
+    Returns ``doc_id, n_points, text_sha256, recipe``.  Numbers hold within one
+    call.  Both numberings are written before use, so that a task that runs
+    again can't change them.
+    """
+    texts = stored(map_slices(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), _cut_texts,
+                              "doc_id long, n_points long, chunks array<struct<digest: binary, length: int>>, text_sha256 string")
+                   .withColumn("row", F.monotonically_increasing_id()), "chunked-texts")
+    places = texts.select("row", F.posexplode("chunks").alias("place", "chunk")).select("row", "place", "chunk.digest", "chunk.length")
+    numbers = stored(places.select("digest", "length").distinct().withColumn("number", F.monotonically_increasing_id()), "chunk-numbers")
+    lists = (places.join(numbers, ["digest", "length"]).groupBy("row")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "number")))["number"].alias("recipe")))
+    return texts.drop("chunks").join(lists, "row").drop("row")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -65,25 +84,33 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     can't be told apart and are all marked kept; :func:`without_copies` leaves one.
 
     Copies combine before the shuffle, and adaptive execution splits hot groups
-    in the join back to the documents.
+    in the joins.
     """
-    recipes = stored(map_slices(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), _recipes,
-                                "doc_id long, n_points long, recipe array<binary>, text_sha256 string"), "recipes")
+    rows = stored(recipes(docs), "recipes")
     best = F.min(F.struct(-F.col("n_points"), F.col("doc_id").isNull(), F.col("doc_id").alias("keep_id")))
-    groups = (recipes.groupBy("recipe", "text_sha256")
-              .agg(F.count("*").alias("group_size"), best.alias("best"))
-              .select("text_sha256", "group_size", "best.keep_id"))
-    rows = recipes.select("doc_id", "text_sha256", F.size("recipe").alias("n_chunks"))
-    return (rows.join(groups, "text_sha256", "left")
+    groups = (rows.groupBy("recipe").agg(F.count("*").alias("group_size"), best.alias("best"))
+              .select("recipe", "group_size", "best.keep_id"))
+    return (rows.join(groups, "recipe")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "text_sha256", "n_chunks"))
+                    "text_sha256", F.size("recipe").alias("n_chunks")))
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, with one document left of each group of equal texts."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.withColumns({"_key": F.sha2(F.translate(text, WHITE.decode(), ""), 256),
-                              "_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))})
-    keep = (exact_duplicates(docs).where("kept").select(
-        F.col("text_sha256").alias("_key"), F.coalesce(F.col("doc_id").cast("string"), F.lit("null")).alias("_id")).distinct())
-    return keyed.join(keep, ["_key", "_id"], "left_semi").dropDuplicates(["_key", "_id"]).drop("_key", "_id")
+    """The rows of ``docs``, all columns, with one document left of each group of equal texts.
+
+    Only the ids of copies are joined to the documents, which stay where they
+    are while that list is small enough to be sent to them.  Rows that repeat
+    both text and ``doc_id`` are the only ones grouped with their texts.
+    """
+    def leave_one(rows: DataFrame) -> DataFrame:
+        key = ["digest", "id"]
+        id_text = F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))
+        copies = stored(exact_duplicates(rows).groupBy(F.col("text_sha256").alias("digest"), id_text.alias("id"))
+                        .agg(F.bool_or("kept").alias("repeated"), F.count("*").alias("n")).where("n > 1 OR NOT repeated")
+                        .drop("n"), "copies")
+        text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), WHITE.decode(), "")
+        keyed = rows.withColumns({"digest": F.sha2(text, 256), "id": id_text})
+        repeated = keyed.join(copies.where("repeated"), key, "left_semi").dropDuplicates(key)
+        return keyed.join(copies, key, "left_anti").unionByName(repeated)
+
+    return keeping_columns(docs, leave_one)

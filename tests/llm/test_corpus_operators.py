@@ -133,6 +133,21 @@ def test_exact_duplicates_equal_brute_force(docs, rows, nothing):
     assert chunk_recipes.exact_duplicates(nothing).count() == 0
 
 
+def test_long_texts_that_share_chunks(spark):
+    """Invented long texts: one order of passages, other orders, one letter changed, other white space."""
+    rng = random.Random(8)
+    a, b, c = (" ".join(sentence(rng, "en", 40) for _ in range(120)) for _ in range(3))
+    texts = [a + b + c, b + a + c, a + b, a + b + c, (a + b + c).replace(" ", "\n "), a + b + c[:-2] + "X.", a + a + b, a + b]
+    docs = spark.createDataFrame([(i, text, i, str(i)) for i, text in enumerate(texts)], "doc_id long, text string, _id long, digest string")
+    got = {row["doc_id"]: row for row in chunk_recipes.exact_duplicates(docs).collect()}
+    assert [got[i]["keep_id"] for i in range(8)] == [4, 1, 2, 4, 4, 5, 6, 2]
+    assert min(row["n_chunks"] for row in got.values()) > 5
+    numbers = {row["doc_id"]: row["recipe"] for row in chunk_recipes.recipes(docs).collect()}
+    assert len(set(numbers[0]) & set(numbers[1])) > len(numbers[0]) / 2 and numbers[0] == numbers[4] != numbers[5]
+    left = chunk_recipes.without_copies(docs)
+    assert left.columns == docs.columns and sorted((r["_id"], r["digest"]) for r in left.collect()) == [(i, str(i)) for i in (1, 2, 4, 5, 6)]
+
+
 def test_chunk_cuts_follow_the_content():
     data = random.Random(1).randbytes(200_000)
     ends = chunk_recipes.cuts(data)
