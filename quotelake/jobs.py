@@ -1,6 +1,6 @@
 """``JOBS`` names every batch and streaming job for the command-line runner (``python -m quotelake``)."""
 
-from quotelake.plans import audits, dashboard, ingest, layers, merges, series
+from quotelake.plans import audits, dashboard, ingest, layers, market, merges, series
 from quotelake.streaming import dedup as _dedup
 from quotelake.streaming import gold as _gold_stream
 from quotelake.streaming import ingest as _ingest_stream
@@ -24,6 +24,8 @@ JOBS = {
         (series, ("hourly_price_grid", "price_change_24h", "asset_volatility", "return_correlations",
                   "dominance_history", "ewma_volatility", "range_quantiles", "candle_rollups", "price_regimes",
                   "similar_weeks", "asset_tree")),
+        (market, ("market_index", "daily_market_report", "asset_drawdowns", "move_forecast", "gap_repair_plan",
+                  "quote_quarantine")),
         (audits, ("duplicate_row_report", "unknown_assets", "ingest_partition_summary", "live_key_ties",
                   "default_zero_quotes", "late_quotes", "hourly_coverage_gaps", "stale_assets",
                   "silver_source_mix", "source_overlap_conflicts", "near_duplicate_instants",

@@ -20,18 +20,19 @@ DAY = 24 * HOUR
 SHIFT = HOUR
 
 
-def priced(silver: DataFrame) -> DataFrame:
-    """``coin_id``, ``price`` and time ``at`` in epoch microseconds of rows with a real price and time."""
+def priced(silver: DataFrame, *keep: str) -> DataFrame:
+    """``coin_id``, ``price``, time ``at`` in epoch microseconds and columns ``keep`` of rows with a real price and time."""
     at = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_SQL), F.col("observed_at"))
     price = F.col("price")
-    return silver.where((price > 0) & (price < float("inf"))).select("coin_id", "price", at.alias("at")).where("at <> 0")
+    return silver.where((price > 0) & (price < float("inf"))).select("coin_id", "price", at.alias("at"), *keep).where("at <> 0")
 
 
-def _time(micros) -> F.Column:
+def time_of(micros) -> F.Column:
+    """The timestamp of epoch microseconds."""
     return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_SQL))
 
 
-def _number(at, size: int) -> F.Column:
+def number_of(at, size: int) -> F.Column:
     """Number of the hour or day that holds ``at``."""
     return ((at - F.pmod(at, F.lit(size))) / size).cast("long")
 
@@ -46,7 +47,7 @@ def hourly_grid(silver: DataFrame, first, last) -> DataFrame:
     An observation counts from the next full hour until the hour before a later one does.
     """
     start, end = _micros(first) // HOUR, _micros(last) // HOUR
-    counts_from = _number(F.col("at") + (HOUR - 1), HOUR)
+    counts_from = number_of(F.col("at") + (HOUR - 1), HOUR)
     slots = (priced(silver).withColumn("slot", F.greatest(F.lit(start), F.least(F.lit(end + 1), counts_from)))
              .groupBy("coin_id", "slot").agg(F.max(F.struct("at", "price")).alias("seen")))
     following = F.lead("slot").over(Window.partitionBy("coin_id").orderBy("slot"))
@@ -55,7 +56,7 @@ def hourly_grid(silver: DataFrame, first, last) -> DataFrame:
     hours = (slots.withColumn("until", until).where((F.col("until") >= F.col("slot")) & (F.col("slot") <= end))
              .select("coin_id", "seen", F.explode(F.sequence("slot", "until")).alias("number")))
     return hours.select("coin_id", epoch_seconds_to_ts(F.col("number") * 3600).alias("hour"), "seen.price",
-                        _time(F.col("seen.at")).alias("source_observed_at"),
+                        time_of(F.col("seen.at")).alias("source_observed_at"),
                         (F.col("number") * HOUR - F.col("seen.at") >= HOUR).alias("is_carried"))
 
 
@@ -65,7 +66,7 @@ def change_24h(silver: DataFrame) -> DataFrame:
     An asset is cut by day.  Each day also gets the rows of the day before and
     the last row before that one, which is all that its windows look back to.
     """
-    rows = priced(silver).withColumn("day", _number(F.col("at"), DAY))
+    rows = priced(silver).withColumn("day", number_of(F.col("at"), DAY))
     ends = rows.groupBy("coin_id", "day").agg(F.max(F.struct("at", "price")).alias("end"))
     long_before = Window.partitionBy("coin_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -2)
     oldest = (ends.select("coin_id", "day", F.max("end").over(long_before).alias("end")).where("end IS NOT NULL")
@@ -76,14 +77,14 @@ def change_24h(silver: DataFrame) -> DataFrame:
     before = F.last(F.struct("at", "price")).over(by_time.rangeBetween(Window.unboundedPreceding, -DAY))
     out = (parts.withColumn("mean_24h", F.avg("price").over(by_time.rangeBetween(1 - DAY, 0)))
            .withColumn("before", before).where("own"))
-    return out.select("coin_id", _time(F.col("at") + SHIFT).alias("observed_at"), "price", "mean_24h",
-                      F.col("before.price").alias("price_24h_ago"), _time(F.col("before.at") + SHIFT).alias("observed_24h_ago"),
+    return out.select("coin_id", time_of(F.col("at") + SHIFT).alias("observed_at"), "price", "mean_24h",
+                      F.col("before.price").alias("price_24h_ago"), time_of(F.col("before.at") + SHIFT).alias("observed_24h_ago"),
                       ((F.col("price") / F.col("before.price") - 1) * 100).alias("change_pct"))
 
 
-def _returns(silver: DataFrame, size: int) -> DataFrame:
+def price_changes(silver: DataFrame, size: int) -> DataFrame:
     """Last price of each asset's local hours or days, and its ratio to the one directly before, less 1."""
-    closes = (priced(silver).groupBy("coin_id", _number(F.col("at") + SHIFT, size).alias("number"))
+    closes = (priced(silver).groupBy("coin_id", number_of(F.col("at") + SHIFT, size).alias("number"))
               .agg(F.max(F.struct("at", "price"))["price"].alias("price")))
     before = F.max("price").over(Window.partitionBy("coin_id").orderBy("number").rangeBetween(-1, -1))
     return closes.withColumn("change", F.col("price") / before - 1)
@@ -92,7 +93,7 @@ def _returns(silver: DataFrame, size: int) -> DataFrame:
 def volatility(silver: DataFrame, hours: int = 168) -> DataFrame:
     """Hourly returns in percent and their sample standard deviation over the last ``hours`` hours."""
     recent = Window.partitionBy("coin_id").orderBy("number").rangeBetween(1 - hours, 0)
-    returns = _returns(silver, HOUR).withColumn("return_pct", F.col("change") * 100)
+    returns = price_changes(silver, HOUR).withColumn("return_pct", F.col("change") * 100)
     n = F.count("return_pct").over(recent)
     return returns.select("coin_id", epoch_seconds_to_ts(F.col("number") * 3600).alias("hour"), "price", "return_pct",
                           n.alias("n_returns"), F.when(n > 1, F.stddev_samp("return_pct").over(recent)).alias("volatility_7d"))
@@ -100,7 +101,7 @@ def volatility(silver: DataFrame, hours: int = 168) -> DataFrame:
 
 def correlations(silver: DataFrame) -> DataFrame:
     """Pearson correlation of daily returns for every pair of assets with two common days or more."""
-    returns = _returns(silver, DAY).where("change IS NOT NULL").select("number", "coin_id", "change")
+    returns = price_changes(silver, DAY).where("change IS NOT NULL").select("number", "coin_id", "change")
     a = returns.select("number", F.col("coin_id").alias("coin_a"), F.col("change").alias("a"))
     b = returns.select("number", F.col("coin_id").alias("coin_b"), F.col("change").alias("b"))
     varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
@@ -115,7 +116,7 @@ def dominance(silver: DataFrame, first, last, days: int = 7) -> DataFrame:
     at = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_SQL), F.col("observed_at"))
     cap = F.col("market_cap")
     daily = (silver.where((cap > 0) & (cap < float("inf"))).select("coin_id", "market_cap", at.alias("at"))
-             .groupBy("coin_id", _number(F.col("at"), DAY).alias("day")).agg(F.max(F.struct("at", "market_cap")).alias("seen")))
+             .groupBy("coin_id", number_of(F.col("at"), DAY).alias("day")).agg(F.max(F.struct("at", "market_cap")).alias("seen")))
     ends = daily.select("coin_id", "seen", F.explode(F.sequence(F.col("day") + 1, F.col("day") + days)).alias("end"))
     latest = (ends.where(F.col("end").between(_micros(first) // DAY, _micros(last) // DAY))
               .groupBy("end", "coin_id").agg(F.max("seen")["market_cap"].alias("market_cap")))
@@ -133,7 +134,7 @@ def ewma_volatility(silver: DataFrame, keep: float = 0.94, block: int = 168) ->
     their age.  A block then acts on the variance before it by one factor and
     one summand; chaining these, one pair per block, gives every block its start.
     """
-    returns = (_returns(silver, HOUR).where("change IS NOT NULL")
+    returns = (price_changes(silver, HOUR).where("change IS NOT NULL")
                .select("coin_id", "number", (F.col("change") * 100).alias("return_pct"), F.floor(F.col("number") / block).alias("block")))
     inside = Window.partitionBy("coin_id", "block").orderBy("number")
     rows = returns.withColumn("at", F.row_number().over(inside))
@@ -159,7 +160,7 @@ def candles(silver: DataFrame) -> DataFrame:
     Observations are reduced to hours once; the longer periods are put together
     from hours.
     """
-    hours = (priced(silver).groupBy("coin_id", _number(F.col("at") + SHIFT, HOUR).alias("hour"))
+    hours = (priced(silver).groupBy("coin_id", number_of(F.col("at") + SHIFT, HOUR).alias("hour"))
              .agg(F.min(F.struct("at", "price")).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
                   F.max(F.struct("at", "price")).alias("close"), F.count("*").alias("n_rows")))
     day = F.floor(F.col("hour") / 24)

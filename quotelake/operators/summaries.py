@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.time import as_naive_utc, ts_literal
-from quotelake.operators.series import DAY, _number, _time, priced
+from quotelake.operators.series import DAY, number_of, priced, time_of
 
 SKETCH_SIZE = 1_000    # with it a rank is off by some 0.3 % of all prices; sketches of fewer prices are exact
 
 
 def daily_summaries(silver: DataFrame) -> DataFrame:
     """One row per asset and UTC day with prices: ``coin_id, day, n, sketch``."""
-    return (priced(silver).groupBy("coin_id", _time(_number(F.col("at"), DAY) * DAY).cast("date").alias("day"))
+    return (priced(silver).groupBy("coin_id", time_of(number_of(F.col("at"), DAY) * DAY).cast("date").alias("day"))
             .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("price", SKETCH_SIZE).alias("sketch")))
 
 

@@ -41,37 +41,35 @@ def full_history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_null_checks(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """The five not-null checks on silver and gold as a pass/fail report."""
     silver = silver_rows(spark, data_dir)
-    return quality.layer_checks(silver, gold_ops.gold(silver, as_of))
+    return quality.layer_checks(silver, gold_rows(spark, data_dir, as_of))
 
 
-def refresh_gold(silver: DataFrame, as_of, table: str, root: str) -> DataFrame:
-    """Rebuild gold from silver with the checks gating and following the write.
+def refresh_gold(silver: DataFrame, as_of, table: str, root: str, gold: DataFrame | None = None) -> DataFrame:
+    """Rebuild gold with the checks gating and following the write.
 
-    Silver is checkpointed once to the shared folder, because both its checks
-    and gold read it.  If any silver check fails, the stored gold table is
-    left untouched; otherwise a new gold version is published atomically and
-    the gold checks run on what was written.
+    Silver is only counted, never written.  ``gold`` is the new content of the
+    table, by default computed from ``silver``; callers that have both bronze
+    tables pass :func:`gold_ops.gold_from_bronze`, which reads about two weeks
+    of them.  If any silver check fails, the stored gold table is left
+    untouched; otherwise a new gold version is published atomically and the
+    gold checks run on what was written.
     """
-    spark = silver.sparkSession
-    ensure_checkpoint_dir(spark)
-    silver = silver.checkpoint()
-    silver_report = quality.not_null_checks(silver, "silver", quality.SILVER_CHECKS)
+    ensure_checkpoint_dir(silver.sparkSession)
+    gold = gold_ops.gold(silver, as_of) if gold is None else gold
+    # The checkpoint holds the report's three rows, so silver is counted once.
+    silver_report = quality.not_null_checks(silver, "silver", quality.SILVER_CHECKS).checkpoint()
     silver_ok = silver_report.agg(F.bool_and("passed").alias("ok")).first()["ok"]
     if silver_ok:
-        published, _ = store.publish_table(gold_ops.gold(silver, as_of), table, root)
-        gold_report = quality.not_null_checks(published, "gold", quality.GOLD_CHECKS)
-    else:
-        gold_report = quality.not_null_checks(gold_ops.gold(silver, as_of), "gold",
-                                              quality.GOLD_CHECKS)
-    return (silver_report.unionByName(gold_report)
+        gold, _ = store.publish_table(gold, table, root)
+    return (silver_report.unionByName(quality.not_null_checks(gold, "gold", quality.GOLD_CHECKS))
             .withColumn("gold_written", F.lit(bool(silver_ok))))
 
 
 def gold_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str = "gold",
                  root: str | None = None) -> DataFrame:
-    """The hourly transform: silver and gold rebuilt from all bronze, checks around the write."""
+    """The hourly transform: silver checked, gold rebuilt from bronze, checks around the write."""
     root = root or new_work_dir(spark, "gold")
-    return refresh_gold(silver_rows(spark, data_dir), as_of, table, root)
+    return refresh_gold(silver_rows(spark, data_dir), as_of, table, root, gold_rows(spark, data_dir, as_of))
 
 
 def gold_atomic_publish(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str = "gold",
@@ -154,7 +152,7 @@ def refresh_from_bronze(spark: SparkSession, live_root: str, history_root: str,
     live = bronze.read_live(spark, live_root, ingest.PAYLOAD_ID)
     history = bronze.read_history(spark, history_root)
     silver = silver_ops.publish_silver_view(silver_ops.silver(live, history), "silver")
-    return refresh_gold(silver, as_of, table, gold_root)
+    return refresh_gold(silver, as_of, table, gold_root, gold_ops.gold_from_bronze(live, history, as_of))
 
 
 def payloads_to_gold(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str = "gold",
