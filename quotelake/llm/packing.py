@@ -72,7 +72,7 @@ class Packer:
         for start in range(0, whole, TIERS[-1]):
             self._close([(0, 0, doc_id, start, ids[start:start + TIERS[-1]], len(ids))], TIERS[-1])
         if whole < len(ids):
-            self._wait(doc_id, whole, ids[whole:], len(ids))
+            self._wait(doc_id, whole, ids[whole:].copy(), len(ids))    # a slice would keep the whole document in memory
         while len(self.waiting) > HELD:
             self._window(self._tier(len(self.waiting[-1][4])))
 
@@ -139,10 +139,11 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     window that isn't full.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()    # what earlier steps left in this worker
         encoder, packer = load_encoder(tokenizer), Packer(TaskContext.get().partitionId())
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                packer.add(doc_id, encode(text, encoder))
+            for doc_id, text in zip(batch.column(0), batch.column(1)):    # one text at a time as a Python string
+                packer.add(doc_id.as_py(), encode(text.as_py(), encoder))
                 if len(packer.rows) >= 1_000:
                     yield packer.take()
         packer.finish()
