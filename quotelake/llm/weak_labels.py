@@ -2,8 +2,11 @@
 
 Several rough rules vote on each document.  Expectation-maximisation estimates
 from their agreement how often each of them is right, and so how likely a
-document is good.  These likelihoods train a linear scorer over hashed letter
-groups, which judges all documents, also where most rules abstain.
+document is good.  A rule may overlook faults but seldom blames a good text;
+without that bound, documents with one glaring fault would pass as good, since
+all other rules praise them.  The likelihoods train a linear scorer over hashed
+letter groups and the votes, which judges all documents, also where most rules
+abstain.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ SAMPLE = 8_192      # most documents that the scorer is trained on
 BUCKETS = 1 << 17   # weights of the scorer
 STEPS = 150         # of the scorer's training
 ROUNDS = 60         # of expectation-maximisation
+BLAME = 0.001       # largest share of good documents that a rule is taken to call bad
 # Rules: statistic, the statistic it is divided by, and the bounds of good and of bad values.
-# Between the bounds a rule abstains, as it does on texts without words.
+# Between the bounds a rule abstains, as it does on texts without words.  Being short is no fault.
 RULES = {
-    "words": ("n_words", None, (40, np.inf), (0, 12)),
+    "words": ("n_words", None, (40, np.inf), (0, 0)),
     "word_length": ("word_chars", "n_words", (3, 8), (11, np.inf)),
     "symbols": ("n_symbols", "word_chars", (0, 0.01), (0.05, 1)),
     "repeated_lines": ("n_dup_lines", "n_lines", (0, 0.1), (0.3, 1)),
@@ -57,7 +61,10 @@ def estimate(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
             score[side] = np.log(weight.sum() + 1)
             for rule in range(patterns.shape[1]):
                 share = np.bincount(patterns[:, rule], weight, 3) + 1
-                score[side] += np.log(share / share.sum())[patterns[:, rule]]
+                share /= share.sum()
+                if side:
+                    share[BAD] = min(share[BAD], BLAME)
+                score[side] += np.log(share)[patterns[:, rule]]
         good = 1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50)))
     return good
 
@@ -75,21 +82,28 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(values)])[first])
 
 
-def score(groups: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How good each text looks, from 0 to 1.  The last weight counts for every text."""
+def score(groups: np.ndarray, first: np.ndarray, cast: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How good each text looks, from 0 to 1, by its letter groups and the votes ``cast`` on it."""
     size = np.sqrt(np.maximum(np.diff(first), 1))
-    return 1 / (1 + np.exp(-np.clip(_sums(weights[groups], first) / size + weights[-1], -50, 50)))
+    return 1 / (1 + np.exp(-np.clip(_sums(weights[groups], first) / size + weights[_places(cast)].sum(axis=1), -50, 50)))
 
 
-def train(groups: np.ndarray, first: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _places(cast: np.ndarray) -> np.ndarray:
+    """Where the weights of votes are: after those of the letter groups, three for each rule."""
+    return BUCKETS + 3 * np.arange(len(RULES)) + cast
+
+
+def train(groups: np.ndarray, first: np.ndarray, cast: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Weights of a logistic scorer that reproduces the likelihoods ``target``, both classes counting alike."""
-    weights, speed = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
+    weights = np.zeros(BUCKETS + 3 * len(RULES))
+    speed = np.full(len(weights), 1e-8)
     size = np.sqrt(np.maximum(np.diff(first), 1))
     balance = target / max(target.sum(), 1) + (1 - target) / max((1 - target).sum(), 1)
-    texts = np.repeat(np.arange(len(target)), np.diff(first))
+    texts, places = np.repeat(np.arange(len(target)), np.diff(first)), _places(cast)
     for _ in range(STEPS):
-        error = (score(groups, first, weights) - target) * balance
-        slope = np.append(np.bincount(groups, (error / size)[texts], BUCKETS), error.sum()) + 1e-6 * weights
+        error = (score(groups, first, cast, weights) - target) * balance
+        slope = np.bincount(groups, (error / size)[texts], len(weights)) + 1e-6 * weights
+        slope += np.bincount(places.ravel(), np.repeat(error, len(RULES)), len(weights))
         speed += slope ** 2
         weights -= 0.3 * slope / np.sqrt(speed)
     return weights
@@ -120,24 +134,24 @@ def classify_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     def learn(batch: pa.RecordBatch) -> pa.RecordBatch:
         groups, first = letter_groups(batch.column(1))
-        target = [good[bytes(row)] for row in votes(text_stats(batch.column(1))).astype(np.uint8)]
+        cast = [bytes(row) for row in votes(text_stats(batch.column(1))).astype(np.uint8)]
         parts = [groups[a:b].tobytes() for a, b in zip(first, first[1:])]
-        return pa.record_batch([batch.column(0), pa.array(target, pa.float64()), pa.array(parts, pa.binary())],
-                               ["doc_id", "target", "groups"])
-
-    marked = docs.withColumn("mark", F.xxhash64("doc_id", "text"))
-    chosen = marked.select("mark").orderBy("mark").limit(SAMPLE).distinct()
-    sample = marked.join(F.broadcast(chosen), "mark").select("doc_id", "text")
-    rows = sorted(map_slices(sample, learn, "doc_id long, target double, groups binary").collect(),
-                  key=lambda row: (row["groups"], row["target"]))
+        return pa.record_batch([batch.column(0), pa.array(cast, pa.binary()), pa.array(parts, pa.binary())], ["mark", "votes", "groups"])
+
+    # Rows that repeat a document have one mark, and teach once.
+    marked = docs.select(F.xxhash64("doc_id", "text").alias("mark"), "text")
+    chosen = marked.select("mark").distinct().orderBy("mark").limit(SAMPLE)
+    rows = sorted(map_slices(marked.join(F.broadcast(chosen), "mark"), learn, "mark long, votes binary, groups binary")
+                  .dropDuplicates(["mark"]).collect(), key=lambda row: row["mark"])
     parts = [np.frombuffer(row["groups"], np.int32) for row in rows]
+    cast = np.frombuffer(b"".join(row["votes"] for row in rows), np.uint8).reshape(-1, len(RULES))
     weights = train(np.concatenate([*parts, np.zeros(0, np.int32)]), np.concatenate([[0], np.cumsum([*map(len, parts)])]).astype(int),
-                    np.array([row["target"] for row in rows], float)).astype(np.float32)
+                    cast, np.array([good[bytes(row["votes"])] for row in rows], float)).astype(np.float32)
 
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
         stats = text_stats(batch.column(1))
         rows = votes(stats).astype(np.uint8)
-        result = np.where(stats["n_words"] > 0, score(*letter_groups(batch.column(1)), weights), 0.0)
+        result = np.where(stats["n_words"] > 0, score(*letter_groups(batch.column(1)), rows, weights), 0.0)
         return pa.record_batch([batch.column(0), pa.array([bytes(row).translate(b"b-g" + bytes(253)).decode() for row in rows]),
                                 pa.array([good[bytes(row)] for row in rows]), pa.array(result),
                                 pa.array((result >= threshold) & (stats["n_words"] > 0))],

@@ -262,9 +262,28 @@ def test_classifier_learns_from_rules_alone(spark, docs, nothing):
     got = weak_labels.classify_quality(docs.where("doc_id < 120").select("doc_id", "text").union(junk)).toPandas()
     assert got[got.doc_id < 1000].kept.mean() > 0.95 and got[got.doc_id >= 1000].kept.mean() < 0.1
     assert weak_labels.classify_quality(docs).count() == docs.count()
+    repeated = docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 3"))
+    assert weak_labels.classify_quality(repeated).count() == repeated.count()
     assert weak_labels.classify_quality(nothing).count() == 0
 
 
+def test_one_glaring_fault_outweighs_rules_that_see_none(spark):
+    """Held against labels that the classifier never reads; all texts are made up for the test."""
+    draw = random.Random(5)
+    words = ["river", "stone", "market", "letter", "garden", "winter", "signal", "bridge", "copper", "candle"]
+
+    def prose(n: int) -> list[str]:
+        return [draw.choice(words) + ("." if at % 9 == 8 else "") for at in range(n)]
+
+    good = [" ".join(prose(draw.randint(60, 200))) for _ in range(400)] + [" ".join(prose(8)) for _ in range(10)]
+    bad = [" ".join(word + draw.choice(["###", "&&&", "%%%"]) for word in prose(120)) for _ in range(30)]
+    bad += [" | ".join(prose(120)) for _ in range(20)] + [" ".join(prose(30) + ["copper"] * 90) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
+    got = weak_labels.classify_quality(docs).toPandas().set_index("doc_id").kept
+    assert got.loc[:len(good) - 1].mean() >= 0.98
+    assert got.loc[len(good):].mean() <= 0.05
+
+
 def test_urls_are_judged_by_rules_then_by_the_list(spark):
     urls = {"https://WWW.Example.com/en/1?x#y": "www.example.com/en/ allow", "http://a.example.com/en/": "example.com/en/ block",
             "http://b.net/es/x": "net/es/ block", "http://b.net/de/x": " allow", "http://bad.org/p/?utm_source=z": " block",
