@@ -61,7 +61,7 @@ def estimate(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
             score[side] = np.log(weight.sum() + 1)
             for rule in range(patterns.shape[1]):
                 share = np.bincount(patterns[:, rule], weight, 3) + 1
-                share /= share.sum()
+                share = share / share.sum()
                 if side:
                     share[BAD] = min(share[BAD], BLAME)
                 score[side] += np.log(share)[patterns[:, rule]]
