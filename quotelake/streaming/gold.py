@@ -20,7 +20,7 @@ from quotelake.plans.merges import merge_silver
 from quotelake.session import new_work_dir
 from quotelake.sources import keyed_store, tables
 from quotelake.sources.schemas import GOLD, LIVE_QUOTES, SILVER
-from quotelake.streaming.ingest import file_stream
+from quotelake.streaming.ingest import file_stream, table_files
 
 
 # Written once gold is complete: the report time that it was last built for as a whole.
@@ -83,7 +83,7 @@ def incremental_gold(spark: SparkSession, history: DataFrame, landing: str, out:
 
 def gold_incremental_stream(spark: SparkSession, data_dir: str, out: str | None = None,
                             as_of=AS_OF) -> DataFrame:
-    """Gold from ``history_quotes`` plus the landed ``live_quotes`` file of ``data_dir``."""
+    """Gold from ``history_quotes`` plus the landed ``live_quotes`` of ``data_dir``."""
     out = out or new_work_dir(spark, "gold_incremental_stream")
-    return incremental_gold(spark, tables.history_quotes(spark, data_dir), data_dir, out, as_of,
-                            glob="live_quotes.parquet")
+    return incremental_gold(spark, tables.history_quotes(spark, data_dir), table_files(data_dir, "live_quotes"), out, as_of,
+                            glob="*")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quotelake.functions.time import epoch_seconds_to_ts, ingest_hour_ts, ts_to_epoch_seconds
 from quotelake.session import new_work_dir
 from quotelake.sources.schemas import LIVE_QUOTES
-from quotelake.streaming.ingest import file_stream
+from quotelake.streaming.ingest import file_stream, table_files
 
 SILENT_HOURS = 24
 ALERTS = T.StructType([T.StructField("coin_id", T.StringType()), T.StructField("last_seen", T.TimestampNTZType()),
@@ -81,4 +81,4 @@ def watch_assets(spark: SparkSession, landing: str, out: str, glob: str = "*.par
 
 def silent_asset_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Alerts for every asset of ``live_quotes`` that was not quoted for 24 hours."""
-    return watch_assets(spark, data_dir, out or new_work_dir(spark, "silent_asset_stream"), glob="live_quotes.parquet")
+    return watch_assets(spark, table_files(data_dir, "live_quotes"), out or new_work_dir(spark, "silent_asset_stream"), glob="*")

@@ -357,3 +357,16 @@ def test_compaction_takes_each_landed_file_once(spark, scratch):
     assert stored(since=dt.date(2024, 1, 3)) == late[1:]
     files = compaction.read_compacted(spark, f"{scratch}/out", until=dt.date(2024, 1, 2)).inputFiles()
     assert len(files) < len(early) and all("part=2024-01-02" in name for name in files)
+
+
+def test_live_latest_reads_a_table_of_several_files(spark, scratch):
+    os.makedirs(f"{scratch}/live_quotes.parquet")
+    for name in "ab":
+        land(spark.createDataFrame([(name, 1.0, 1.0, 1.0, 200, 2025, 1, 1, 0)], LIVE_SCHEMA), f"{scratch}/live_quotes.parquet", name)
+    assert sorted(row.coin_id for row in monitors.live_latest_stream(spark, scratch).collect()) == ["a", "b"]
+
+
+def test_monitor_without_landed_files_is_empty(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    got = monitors.live_latest(spark, f"{scratch}/landing", f"{scratch}/out", table="test_nothing_landed")
+    assert got.columns == ["coin_id", "timestamp", "price", "market_cap", "total_volume"] and got.count() == 0
