@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from quotelake.session import new_work_dir
 from quotelake.sources.schemas import SNAPSHOT_PAYLOADS
-from quotelake.streaming.ingest import file_stream
+from quotelake.streaming.ingest import file_stream, table_files
 
 RESPONSE = ("fetched_at", "http_status", "body")
 PASSED = T.StructType(SNAPSHOT_PAYLOADS.fields + [T.StructField("batch_id", T.LongType()), T.StructField("day", T.StringType())])
@@ -57,4 +57,5 @@ def dedup_responses(spark: SparkSession, landing: str, out: str, glob: str = "*.
 
 def live_dedup_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every response of ``snapshot_payloads`` once, though some were delivered twice."""
-    return dedup_responses(spark, data_dir, out or new_work_dir(spark, "live_dedup_stream"), glob="snapshot_payloads.parquet")
+    out = out or new_work_dir(spark, "live_dedup_stream")
+    return dedup_responses(spark, table_files(data_dir, "snapshot_payloads"), out, glob="*")

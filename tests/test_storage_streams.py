@@ -14,6 +14,7 @@ from quotelake.operators import silver as silver_ops
 from quotelake.plans import layers, merges
 from quotelake.sources import bronze, keyed_store, store
 from quotelake.streaming import compaction
+from quotelake.streaming import dedup
 from quotelake.streaming import gold as gold_stream
 from quotelake.streaming import ingest as ingest_stream
 from quotelake.streaming import monitors
@@ -370,3 +371,12 @@ def test_monitor_without_landed_files_is_empty(spark, scratch):
     os.makedirs(f"{scratch}/landing")
     got = monitors.live_latest(spark, f"{scratch}/landing", f"{scratch}/out", table="test_nothing_landed")
     assert got.columns == ["coin_id", "timestamp", "price", "market_cap", "total_volume"] and got.count() == 0
+
+
+def test_payload_streams_read_a_table_of_several_files(spark, scratch):
+    os.makedirs(f"{scratch}/snapshot_payloads.parquet")
+    for number, name in enumerate("ab"):
+        payload = snapshot(number, dt.datetime(2025, 3, 1, number), 200, "{}")
+        land(spark.createDataFrame([payload], SNAPSHOT_SCHEMA), f"{scratch}/snapshot_payloads.parquet", name)
+    assert [tuple(row) for row in monitors.payload_status_stream(spark, scratch).collect()] == [("empty", 2)]
+    assert dedup.live_dedup_stream(spark, scratch).count() == 2
