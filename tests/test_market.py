@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 import statistics
+import time
 
 import pytest
 
@@ -160,3 +161,12 @@ def test_gold_is_built_from_trusted_quotes(spark, sf001, scratch):
     assert len(got) == len(want) > 0
     for row in got:
         assert row.moving_avg_24h == pytest.approx(want[row.coin_id, row.observed_at].moving_avg_24h)
+
+
+def test_spikes_among_many_quotes_are_found_quickly(spark):
+    quotes = spark.range(60_000).selectExpr(
+        "'busy' AS coin_id", "if(id = 30000, 5.0D, 1.0D) AS price", "1.0D AS market_cap",
+        "timestamp_ntz'2025-03-05 00:00:00' + make_dt_interval(0, 0, 0, id) AS observed_at", "'live' AS data_source")
+    start = time.monotonic()
+    assert [(row.price, row.reason) for row in quarantine.suspicious(quotes).collect()] == [(5.0, "spike")]
+    assert time.monotonic() - start < 60
