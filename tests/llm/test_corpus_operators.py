@@ -257,6 +257,15 @@ def test_mixing_weighs_every_source_by_its_size(spark):
     assert mixing.mix_sources(docs.where("doc_id >= 4500"), epochs=queries.EPOCHS).select("doc_id").distinct().count() > 0.96 * 2000
 
 
+def test_copies_of_a_document_lie_far_apart(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', 50) AS text", "'a' AS source")
+    got = mixing.mix_sources(docs, epochs=queries.EPOCHS).toPandas()
+    places = got.reset_index().groupby("doc_id")["index"]
+    few = places.size().between(2, mixing.PASSES)
+    assert places.agg(lambda at: at.sort_values().diff().min())[few].median() > len(got) / 20
+    assert (places.max() - places.min())[few].median() > len(got) / 3
+
+
 def test_classifier_learns_from_rules_alone(spark, docs, nothing):
     junk = docs.where("doc_id < 40").selectExpr("doc_id + 1000 AS doc_id", "replace(text, ' ', '&&& #') AS text")
     got = weak_labels.classify_quality(docs.where("doc_id < 120").select("doc_id", "text").union(junk)).toPandas()
