@@ -100,6 +100,38 @@ def test_near_duplicates_in_a_crowded_region(spark):
     assert 1 < len(set(root)) < len(sets) / 2
 
 
+def test_similar_documents_far_apart_in_a_region_meet():
+    """Of 300 groups that share a whole prefix, the similar ones are connected, wherever they lie and however many they are."""
+    rng = np.random.default_rng(8)
+    bits = rng.integers(0, 1 << 63, (300, 2))
+    alike = [0, *range(100, 140), 299]
+    bits[alike] = bits[0] ^ (1 << np.arange(len(alike)))[:, None]
+    same = np.zeros(300, np.int64)
+    region = pa.record_batch([same.astype(np.int32), same, same, *map(np.ascontiguousarray, bits.T), np.arange(300), np.arange(300)],
+                             ["tree", "high", "low", "bits_a", "bits_b", "node", "root"])
+    pairs = [pair for batch in lsh_forest._to_other_groups(26)([region]) for pair in zip(*batch.to_pydict().values())]
+    met = {0}
+    for _ in pairs:
+        met |= {group for pair in pairs if met & set(pair) for group in pair}
+    assert met == set(alike)
+    assert len(pairs) < len(alike)
+
+
+def test_links_between_groups_in_several_blocks(spark, monkeypatch):
+    """Made-up edits of one template, compared in blocks that hold a few documents each."""
+    monkeypatch.setattr(lsh_forest, "BLOCK", 500)
+    texts = [[f"w{i}" if i >= 4 * number or i < 4 * number - 40 else f"x{i}" for i in range(120)] for number in range(40)]
+    sets = [set(zip(words, words[1:])) for words in texts]
+    links = {(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if a > b and 100 * len(x & y) >= 80 * len(x | y)}
+    docs = spark.createDataFrame([(number, " ".join(words)) for number, words in enumerate(texts)], "doc_id long, text string")
+    grouped = spark.createDataFrame([(number, 119, number) for number in range(40)], "node long, n_shingles long, root long")
+    near = spark.createDataFrame([(number, number - 1) for number in range(1, 40)], "node long, hub long")
+    found = {(max(row), min(row)) for row in lsh_forest._links_between_groups(docs, grouped, near, 2, 80).collect()}
+    assert found <= links
+    root = {row["node"]: row["root"] for row in components.components(spark.createDataFrame(list(links), "a long, b long")).collect()}
+    assert {row["node"]: row["root"] for row in components.components(spark.createDataFrame(list(found), "a long, b long")).collect()} == root
+
+
 def test_similar_signatures_share_a_whole_prefix_in_some_order():
     """Crowded regions are divided down to whole prefixes, so these must find the pairs of a table of any size."""
     rng = np.random.default_rng(4)
