@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.bloom import bloom_filter, possible
 from quotelake.llm.chunk_recipes import without_copies
 from quotelake.llm.language import identify_languages, learn_dictionaries
 from quotelake.llm.lsh_forest import near_duplicates
@@ -36,7 +37,10 @@ def no_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave one document of each group that shares four fifths of its five-word passages."""
-    return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = stored(near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "near-copy-ids")
+    doc_id = F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("null"))
+    listed = possible(bloom_filter(copies.select(doc_id.alias("key"))), doc_id)
+    return docs.where(~listed).union(docs.where(listed).join(copies, "doc_id", "left_anti").select(docs.columns))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

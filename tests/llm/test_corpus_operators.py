@@ -180,6 +180,19 @@ def test_long_texts_that_share_chunks(spark):
     assert left.columns == docs.columns and sorted((r["_id"], r["digest"]) for r in left.collect()) == [(i, str(i)) for i in (1, 2, 4, 5, 6)]
 
 
+def test_only_listed_documents_are_moved_to_drop_copies(spark):
+    """Even if the list of copies is too long to be sent to every task, all other documents stay in their partition."""
+    docs = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "concat('text ', if(id = 8, 7, id)) AS text", "spark_partition_id() AS part")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = chunk_recipes.without_copies(docs).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(row["doc_id"] for row in left) == [i for i in range(400) if i != 8]
+    assert sum(row["now"] != row["part"] for row in left) <= 4
+
+
 def test_chunk_cuts_follow_the_content():
     data = random.Random(1).randbytes(200_000)
     ends = chunk_recipes.cuts(data)
